@@ -1,8 +1,8 @@
 """Reference SQL for the models, written for DuckDB over the raw tables as views.
 
 Each query has a ``.sql`` file in the ``sql`` folder of its package. Files may name a
-shared block of common table expressions as ``{block}``; ``load`` fills those in from
-files of that name in the same folder. Tests run the SQL with DuckDB and compare it with
+shared block of common table expressions as ``{block}`` (or ``{package.block}`` for a
+block of another package); ``load`` fills those in from the named files. Tests run the SQL with DuckDB and compare it with
 the Spark result.
 """
 
@@ -24,10 +24,12 @@ def load(package: str, name: str) -> str:
     text = _read(folder, name)
 
     def fill(m: re.Match) -> str:
-        block = _read(folder, m.group(1))
-        return "\n".join(line for line in block.splitlines() if not line.startswith("--"))
+        ref = m.group(1)
+        pkg, _, block = ref.rpartition(".")
+        src = _ROOT / pkg / "sql" if pkg else folder
+        return "\n".join(line for line in _read(src, block).splitlines() if not line.startswith("--"))
 
-    return re.sub(r"\{(\w+)\}", fill, text)
+    return re.sub(r"\{([\w.]+)\}", fill, text)
 
 
 def available(package: str) -> list[str]:
