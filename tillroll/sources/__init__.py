@@ -4,6 +4,7 @@ from tillroll.sources.io import (
     append_json,
     load_csv,
     materialize,
+    read_if_exists,
     read_raw,
     read_table,
     scan_source,
@@ -15,7 +16,7 @@ from tillroll.sources.io import (
 from tillroll.sources.schemas import RAW_COLUMNS, RAW_TABLES, raw_schema, raw_type
 
 __all__ = [
-    "append_json", "load_csv", "materialize", "read_raw", "read_table", "scan_source",
+    "append_json", "load_csv", "materialize", "read_if_exists", "read_raw", "read_table", "scan_source",
     "table_path", "work_dir", "write_clustered", "write_csv",
     "RAW_COLUMNS", "RAW_TABLES", "raw_schema", "raw_type",
 ]
