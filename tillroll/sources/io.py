@@ -126,6 +126,8 @@ def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
@@ -137,11 +139,21 @@ def write_csv(df: DataFrame, path: str) -> None:
         df.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .csv(path)
     )
 
 
+def write_json(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite") -> None:
+    """Write rows as JSON lines: ISO times with microseconds, integers as numbers."""
+    w = df.write.mode(mode).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.json(path)
+
+
 def append_json(spark: SparkSession, json_path: str, table: str, target_path: str) -> None:
     """Append one batch of JSON-lines rows to a raw table, read with the declared schema."""
     batch = (
