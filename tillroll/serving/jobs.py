@@ -55,3 +55,9 @@ def segment_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     c = ModelGraph(spark, base_dir).customers
     return V.customer_summary(c, mart_customer_segments(c))
+
+
+def sales_overview_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tillroll.serving.dashboard import sales_overview_kpis as _kpis
+
+    return _kpis(store.mart_sales_performance(ModelGraph(spark, base_dir).orders))

@@ -55,3 +55,46 @@ def fct_session(sessions: DataFrame, events: DataFrame) -> DataFrame:
         F.coalesce("has_add_to_cart", F.lit(False)).alias("has_add_to_cart"),
         F.coalesce("event_count", F.lit(0)).cast("bigint").alias("event_count"),
     )
+
+
+def mart_session_funnel(
+    sessions: DataFrame, devices: DataFrame, carts: DataFrame, checkouts: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """Per session: device type (``unknown`` without one) and flags for view, search, add, cart, checkout, paid.
+
+    Sessions reach carts by session id, checkouts by cart id, and payments by checkout
+    id; each link is reduced to one flag per key before joining, so no session repeats.
+    """
+    paid = payments.groupBy("checkout_id").agg(F.bool_or(F.col("captured_cents") > 0).alias("_paid"))
+    co = checkouts.select("checkout_id", "cart_id").join(paid, "checkout_id", "left").groupBy("cart_id").agg(
+        F.lit(True).alias("_checkout"), F.bool_or(F.coalesce("_paid", F.lit(False))).alias("_paid")
+    )
+    ct = carts.filter(F.col("session_id").isNotNull()).select("cart_id", "session_id").join(co, "cart_id", "left").groupBy("session_id").agg(
+        F.lit(True).alias("_cart"), F.bool_or(F.coalesce("_checkout", F.lit(False))).alias("_checkout"),
+        F.bool_or(F.coalesce("_paid", F.lit(False))).alias("_paid"),
+    )
+    dv = devices.select("device_id", "device_type")
+    j = sessions.join(dv, "device_id", "left").join(ct, "session_id", "left")
+    return j.select(
+        "session_id", "customer_id", "device_id", F.coalesce("device_type", F.lit("unknown")).alias("device_type"),
+        "referrer_source", "started_at",
+        "has_product_view", "has_search", "has_add_to_cart",
+        F.coalesce("_cart", F.lit(False)).alias("has_cart"), F.coalesce("_checkout", F.lit(False)).alias("has_checkout"),
+        F.coalesce("_paid", F.lit(False)).alias("has_paid"),
+    )
+
+
+def funnel_conversion(funnel: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Sessions through view, cart, checkout and payment, with each stage's rate over sessions."""
+    from tillroll.functions import rate
+
+    g = funnel.groupBy(*(by or [])).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if("has_product_view").alias("viewed"),
+        F.count_if(F.col("has_add_to_cart") | F.col("has_cart")).alias("carted"),
+        F.count_if("has_checkout").alias("checked_out"), F.count_if("has_paid").alias("paid"),
+    )
+    return g.select(
+        *(by or []), "sessions", "viewed", "carted", "checked_out", "paid",
+        rate("viewed", "sessions", 4).alias("view_rate"), rate("carted", "sessions", 4).alias("cart_rate"),
+        rate("checked_out", "sessions", 4).alias("checkout_rate"), rate("paid", "sessions", 4).alias("conversion_rate"),
+    )
