@@ -15,7 +15,7 @@ from tillroll.operators.history import (
     with_validity,
 )
 from tillroll.operators.incremental import incremental_merge
-from tillroll.operators.quantiles import approx_quantiles, exact_quantiles
+from tillroll.operators.quantiles import approx_quantiles, exact_quantiles, exact_quantiles_many
 from tillroll.operators.ranking import sequence_within
 
 T0 = dt.datetime(2024, 3, 10, 12, 0, 0)
@@ -166,3 +166,14 @@ def test_incremental_merge_high_water_mark_and_lookback(spark):
     assert sorted(r.event_id for r in back.collect()) == ["e1", "e2", "e3", "e4"]
     empty = incremental_merge(None, batch, "event_id", "occurred_at")
     assert sorted(r.event_id for r in empty.collect()) == ["e2", "e3", "e4"]
+
+
+def test_exact_quantiles_many_matches_single_column_version(spark):
+    rng = random.Random(9)
+    rows = [(rng.randint(1, 40), Decimal(rng.randint(0, 99999)) / 100 if rng.random() > 0.1 else None) for _ in range(3000)]
+    rows += [(7, Decimal("12.34"))] * 1000
+    df = spark.createDataFrame(rows, "f long, m decimal(28,2)")
+    q = exact_quantiles_many(df, {"f": [0.5, 0.75], "m": [0.75, 0.1]}, buckets=32)
+    assert q["f"] == [_disc_quantile([r[0] for r in rows], p) for p in (0.5, 0.75)]
+    assert q["m"] == [_disc_quantile([r[1] for r in rows], p) for p in (0.75, 0.1)]
+    assert isinstance(q["f"][0], int)

@@ -2,7 +2,7 @@
 
 Thresholds are quartiles over all customers: exact discrete quantiles by default, or
 Spark's approximate percentile for very large customer tables. Only the three
-threshold values reach the driver; customers are labelled on the executors.
+threshold values reach the Spark driver; customers are labelled on the executors.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.quantiles import approx_quantiles, exact_quantiles
+from tillroll.sources import checkpointed
+from tillroll.operators.quantiles import approx_quantiles, exact_quantiles_many
 
 SEGMENT_AS_OF = dt.date(2026, 1, 1)
 
@@ -29,8 +30,8 @@ def rfm(customers: DataFrame, as_of: dt.date = SEGMENT_AS_OF) -> DataFrame:
 def segment_thresholds(r: DataFrame, exact: bool = True) -> tuple:
     """(p50 frequency, p75 frequency, p75 monetary)."""
     if exact:
-        f = exact_quantiles(r, "frequency", [0.5, 0.75]).first()
-        m = exact_quantiles(r, "monetary", [0.75]).first()
+        q = exact_quantiles_many(r, {"frequency": [0.5, 0.75], "monetary": [0.75]})
+        return q["frequency"][0], q["frequency"][1], q["monetary"][0]
     else:
         f = approx_quantiles(r, "frequency", [0.5, 0.75]).first()
         m = approx_quantiles(r, "monetary", [0.75]).first()
@@ -53,5 +54,7 @@ def label_segments(r: DataFrame, p50_f, p75_f, p75_m) -> DataFrame:
 
 
 def mart_customer_segments(customers: DataFrame, as_of: dt.date = SEGMENT_AS_OF, exact: bool = True) -> DataFrame:
-    r = rfm(customers, as_of)
+    """Segments of all customers. The customer table is checkpointed once (to the
+    session's checkpoint folder) because the thresholds and the labels each read it."""
+    r = checkpointed(rfm(customers, as_of))
     return label_segments(r, *segment_thresholds(r, exact))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Text that stands for a NULL part in a hashed key, so that (NULL, 'a') and ('', 'a')
-# hash differently. This is the value used by the common dbt surrogate-key macro.
+# hash differently. The text is the one the widely used surrogate-key convention writes.
 NULL_KEY_SENTINEL = "_dbt_utils_surrogate_key_null_"
 
 

@@ -12,7 +12,7 @@ def fee_setting(fee_config: DataFrame, provider: str) -> tuple:
     """(percentage_fee, fixed_fee_cents) of a provider: its row with the latest ``effective_from``.
 
     The configuration holds one row per provider and change, so only one row reaches
-    the driver.
+    the Spark driver.
     """
     row = (
         fee_config.filter(F.col("provider") == provider)

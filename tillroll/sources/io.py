@@ -2,7 +2,7 @@
 
 Raw tables are Parquet (one folder or file per table) read with their declared
 schema. Results are published either as a temporary view or as a table written whole
-to a path, replacing what was there. Nothing here collects data to the driver.
+to a path, replacing what was there. Nothing here collects data to the Spark driver.
 """
 
 from __future__ import annotations
@@ -60,24 +60,34 @@ def scan_source(df: DataFrame, target: str = "prod", row_cap: int = 1000, order_
     return df.limit(row_cap)
 
 
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder under the shared checkpoint location of this session.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared checkpoint location of this session, made the context's checkpoint directory.
 
     The location comes from ``spark.checkpoint.dir`` (or the context's checkpoint
     directory). Only a local session without one gets a private temporary folder, so
     that tests run; a cluster must name a shared location.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="tillroll-")
         spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, *parts, uuid.uuid4().hex)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base[len("file:"):] if base.startswith("file:") else base
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint location, lineage cut (for results read by several jobs)."""
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def work_dir(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder under the shared checkpoint location of this session."""
+    return os.path.join(checkpoint_base(spark), *parts, uuid.uuid4().hex)
 
 
 def materialize(df: DataFrame, name: str, kind: str = "table", path: str | None = None) -> DataFrame:

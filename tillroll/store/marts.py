@@ -19,9 +19,13 @@ PRODUCT_PERFORMANCE_COLUMNS = (
 
 
 def mart_sales_performance(orders: DataFrame) -> DataFrame:
-    """Monthly orders, customers, revenue with tax, average order value, supply cost and margin."""
+    """Monthly orders, customers, revenue with tax, average order value, supply cost and margin.
+
+    The orders model has one row per order, so orders are counted without a distinct;
+    customers need one.
+    """
     m = orders.groupBy(month_of("ordered_at").alias("month")).agg(
-        F.count_distinct("order_id").alias("order_count"),
+        F.count(F.lit(1)).alias("order_count"),
         F.count_distinct("customer_id").alias("customer_count"),
         F.sum("order_total").alias("rev"),
         F.sum("order_cost").alias("cost"),
@@ -42,7 +46,7 @@ def mart_sales_by_location(orders: DataFrame, locations: DataFrame) -> DataFrame
         loc, F.col("_oid") == F.col("_lid"), "left"
     )
     g = j.groupBy(F.col("_lid").alias("location_id"), "location_name").agg(
-        F.count_distinct("order_id").alias("order_count"),
+        F.count(F.lit(1)).alias("order_count"),
         F.sum("order_total").alias("rev"),
     )
     return g.select(
@@ -65,7 +69,7 @@ def mart_sales_by_category(orders: DataFrame) -> DataFrame:
     """Orders and revenue by basket category: food and drink, food only, drink only, other."""
     return (
         orders.groupBy(basket_category().alias("category"))
-        .agg(F.count_distinct("order_id").alias("order_count"), F.sum("order_total").alias("rev"))
+        .agg(F.count(F.lit(1)).alias("order_count"), F.sum("order_total").alias("rev"))
         .select("category", "order_count", F.round("rev", 2).alias("revenue"))
     )
 
