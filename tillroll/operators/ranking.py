@@ -36,10 +36,12 @@ def sequence_within(
     w_in = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).asc_nulls_first() for c in tie_breakers])
     numbered = df.withColumn("_rn", F.row_number().over(w_in))
     cond = [numbered[k].eqNullSafe(offsets[k]) for k in keys + [bucket]]
-    joined = numbered.join(offsets, cond, "inner")
+    # Every (key, bucket) has an offset row, so a left join keeps all rows; being an outer
+    # join on the offsets' unique keys, the optimizer can drop it when the number is unused.
+    joined = numbered.join(offsets, cond, "left")
     return joined.select(
         *[numbered[c] for c in df.columns],
-        (offsets["_offset"] + numbered["_rn"]).cast("int").alias(out),
+        (F.coalesce(offsets["_offset"], F.lit(0)) + numbered["_rn"]).cast("int").alias(out),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_of, rate, safe_ratio, typed
@@ -77,30 +77,27 @@ def mart_sales_by_category(orders: DataFrame) -> DataFrame:
 def mart_customer_retention_cohorts(orders: DataFrame) -> DataFrame:
     """Share of each first-order-month cohort that orders again n calendar months later.
 
-    Built from distinct (customer, month) pairs and one ``min`` per customer, so no
-    window spans a customer's orders.
+    Built once from distinct (customer, month) pairs. A customer's cohort is the minimum
+    over their own months (a window over at most one row per month, however busy the
+    customer), and a cohort's size is its month-0 cell, since every member orders then.
     """
     cm = (
         orders.filter(F.col("customer_id").isNotNull())
         .select("customer_id", month_of("ordered_at").alias("order_month"))
         .distinct()
     )
-    cohorts = cm.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    with_cohort = cm.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
     cells = (
-        cm.join(cohorts, "customer_id")
-        .select(
-            "cohort_month",
-            F.months_between("order_month", "cohort_month").cast("int").alias("month_index"),
-            "customer_id",
+        with_cohort.select(
+            "cohort_month", F.months_between("order_month", "cohort_month").cast("int").alias("month_index")
         )
         .groupBy("cohort_month", "month_index")
         .agg(F.count(F.lit(1)).alias("retained_customers"))
     )
-    return cells.join(sizes, "cohort_month").select(
-        "cohort_month", "month_index", "retained_customers", "cohort_size",
-        rate("retained_customers", "cohort_size", 4).alias("retention_rate"),
-    )
+    size = F.max(F.when(F.col("month_index") == 0, F.col("retained_customers"))).over(Window.partitionBy("cohort_month"))
+    return cells.select(
+        "cohort_month", "month_index", "retained_customers", size.alias("cohort_size"),
+    ).select("*", rate("retained_customers", "cohort_size", 4).alias("retention_rate"))
 
 
 def mart_product_performance(order_items: DataFrame) -> DataFrame:

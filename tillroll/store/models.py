@@ -23,8 +23,9 @@ def order_items(items: DataFrame, orders: DataFrame, products: DataFrame, suppli
 
     Unknown or off-case SKUs match no product and get NULL product columns.
     """
-    it = distinct_by(items.select("order_item_id", "order_id", "product_id"), ["order_item_id"])
-    od = distinct_by(orders.select("order_id", "ordered_at"), ["order_id"])
+    # Rows equal in id are exact copies: a distinct over the selected columns keeps one per id.
+    it = items.select("order_item_id", "order_id", "product_id").distinct()
+    od = orders.select("order_id", "ordered_at").distinct()
     pr = products.select("product_id", "product_name", "product_price", "is_food_item", "is_drink_item")
     sc = supply_cost_by_product(supplies)
     return (

@@ -34,7 +34,8 @@ def session_event_flags(events: DataFrame) -> DataFrame:
     The aggregate is combined map-side, so a session holding a tenth of all events sends
     one partial row per task, not its events.
     """
-    ev = distinct_by(events.select("event_id", "session_id", "event_type"), ["event_id"])
+    # Rows equal in id are exact copies, so a distinct over the three columns keeps one per id.
+    ev = events.select("event_id", "session_id", "event_type").distinct()
     return ev.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("event_count"),
         F.bool_or(F.col("event_type") == "product_view").alias("has_product_view"),
