@@ -22,7 +22,7 @@ def customer_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed(
-        K.order_metrics(ModelGraph(spark, base_dir).orders),
+        K.order_metrics(ModelGraph(spark, base_dir).orders_core),
         "metric_time date, order_total decimal(28,2), orders bigint, tax_paid decimal(28,2), order_cost decimal(38,2)",
     )
 
@@ -57,7 +57,7 @@ def revenue_growth_mom(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_gross_profit(spark: SparkSession, base_dir: str) -> DataFrame:
     g = ModelGraph(spark, base_dir)
-    return K.order_gross_profit(g.order_items, g.orders)
+    return K.order_gross_profit(g.order_items, g.orders_core)
 
 
 def cumulative_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def cumulative_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 def revenue_by_location_and_product_type(spark: SparkSession, base_dir: str) -> DataFrame:
     g = ModelGraph(spark, base_dir)
     return typed(
-        K.revenue_by_location_and_product_type(g.order_items, g.orders, g.stg("stg_locations"), g.stg("stg_products")),
+        K.revenue_by_location_and_product_type(g.order_items, g.orders_core, g.stg("stg_locations"), g.stg("stg_products")),
         "location_name string, product_type string, revenue decimal(28,2), units bigint",
     )
 
@@ -76,7 +76,7 @@ def export_saved_queries(spark: SparkSession, base_dir: str, out_dir: str) -> Da
     """Write the three saved metric queries as tables under ``out_dir``; return the customer export."""
     g = ModelGraph(spark, base_dir)
     revenue = K.revenue_metrics(g.order_items).drop("median_revenue")
-    materialize(K.order_metrics(g.orders), "order_metrics", path=os.path.join(out_dir, "order_metrics"))
+    materialize(K.order_metrics(g.orders_core), "order_metrics", path=os.path.join(out_dir, "order_metrics"))
     materialize(revenue, "revenue_metrics", path=os.path.join(out_dir, "revenue_metrics"))
     return materialize(
         K.customer_order_metrics(g.customers), "customer_order_metrics", path=os.path.join(out_dir, "customer_order_metrics")

@@ -40,10 +40,15 @@ class ModelGraph:
             self.stg("stg_order_items"), self.stg("stg_orders"), self.stg("stg_products"), self.stg("stg_supplies")
         )
 
+    @cached_property
+    def orders_core(self) -> DataFrame:
+        """The orders model without the customer's order number, for models that do not read it."""
+        return store.orders_core(self.stg("stg_orders"), self.order_items)
+
     @cached_property
     def orders(self) -> DataFrame:
-        return store.orders(self.stg("stg_orders"), self.order_items)
+        return store.with_customer_order_number(self.orders_core)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return store.customers(self.stg("stg_customers"), self.orders)
+        return store.customers(self.stg("stg_customers"), self.orders_core)

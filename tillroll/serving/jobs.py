@@ -37,7 +37,7 @@ def top_products_by_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_locations_by_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     g = ModelGraph(spark, base_dir)
-    by_loc = store.mart_sales_by_location(g.orders, g.stg("stg_locations"))
+    by_loc = store.mart_sales_by_location(g.orders_core, g.stg("stg_locations"))
     return typed(
         V.top_locations_by_revenue(by_loc, 10),
         "rank int, location_id string, location_name string, order_count bigint, revenue decimal(28,2)",
@@ -45,7 +45,7 @@ def top_locations_by_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def retention_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return V.retention_summary(store.mart_customer_retention_cohorts(ModelGraph(spark, base_dir).orders))
+    return V.retention_summary(store.mart_customer_retention_cohorts(ModelGraph(spark, base_dir).orders_core))
 
 
 def segment_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,4 +60,4 @@ def customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def sales_overview_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     from tillroll.serving.dashboard import sales_overview_kpis as _kpis
 
-    return _kpis(store.mart_sales_performance(ModelGraph(spark, base_dir).orders))
+    return _kpis(store.mart_sales_performance(ModelGraph(spark, base_dir).orders_core))

@@ -39,27 +39,27 @@ def customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mart_sales_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store.mart_sales_performance(ModelGraph(spark, base_dir).orders)
+    return store.mart_sales_performance(ModelGraph(spark, base_dir).orders_core)
 
 
 def mart_sales_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
     g = ModelGraph(spark, base_dir)
     return typed(
-        store.mart_sales_by_location(g.orders, g.stg("stg_locations")),
+        store.mart_sales_by_location(g.orders_core, g.stg("stg_locations")),
         "location_id string, location_name string, order_count bigint, revenue decimal(28,2), avg_order_value decimal(28,2)",
     )
 
 
 def mart_sales_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed(
-        store.mart_sales_by_category(ModelGraph(spark, base_dir).orders),
+        store.mart_sales_by_category(ModelGraph(spark, base_dir).orders_core),
         "category string, order_count bigint, revenue decimal(28,2)",
     )
 
 
 def mart_customer_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed(
-        store.mart_customer_retention_cohorts(ModelGraph(spark, base_dir).orders),
+        store.mart_customer_retention_cohorts(ModelGraph(spark, base_dir).orders_core),
         "cohort_month date, month_index int, retained_customers bigint, cohort_size bigint, retention_rate double",
     )
 

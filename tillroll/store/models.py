@@ -39,12 +39,11 @@ def order_items(items: DataFrame, orders: DataFrame, products: DataFrame, suppli
     )
 
 
-def orders(stg_orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """One row per order with item totals, basket flags and the customer's order number.
+def orders_core(stg_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """One row per order with item totals and basket flags (the orders model without the order number).
 
-    Orders without items keep NULL in all item columns. ``customer_order_number`` ranks
-    a customer's orders by day, ties broken by order id; it is computed per (customer,
-    day) with offsets, so a very busy customer does not land in one task.
+    Orders without items keep NULL in all item columns. Models that never read the order
+    number use this and skip the ranking.
     """
     od = distinct_by(stg_orders, ["order_id"])
     per_order = order_items.groupBy("order_id").agg(
@@ -54,13 +53,26 @@ def orders(stg_orders: DataFrame, order_items: DataFrame) -> DataFrame:
         F.count_if(F.col("is_drink_item")).alias("count_drink_items"),
         F.count(F.lit(1)).alias("count_order_items"),
     )
-    joined = od.join(per_order, "order_id", "left").select(
+    return od.join(per_order, "order_id", "left").select(
         *od.columns,
         "order_cost", "order_items_subtotal", "count_food_items", "count_drink_items", "count_order_items",
         (F.col("count_food_items") > 0).alias("is_food_order"),
         (F.col("count_drink_items") > 0).alias("is_drink_order"),
     )
-    return sequence_within(joined, ["customer_id"], "ordered_at", ["order_id"], out="customer_order_number")
+
+
+def with_customer_order_number(orders_core: DataFrame) -> DataFrame:
+    """Add ``customer_order_number``: a customer's orders ranked by day, ties broken by order id.
+
+    It is computed per (customer, day) with offsets, so a very busy customer does not
+    land in one task; orders with NULL customer are numbered among themselves.
+    """
+    return sequence_within(orders_core, ["customer_id"], "ordered_at", ["order_id"], out="customer_order_number")
+
+
+def orders(stg_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """One row per order with item totals, basket flags and the customer's order number."""
+    return with_customer_order_number(orders_core(stg_orders, order_items))
 
 
 def customers(stg_customers: DataFrame, orders: DataFrame) -> DataFrame:
