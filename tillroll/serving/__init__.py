@@ -92,3 +92,59 @@ def customer_summary(customers: DataFrame, segments: DataFrame) -> DataFrame:
         rate(F.count_if(F.col("count_lifetime_orders") > 1), F.count(F.lit(1))).alias("repeat_purchase_rate"),
         F.avg("lifetime_spend").cast("double").alias("avg_lifetime_value"),
     )
+
+
+def retention_matrix(cohorts: DataFrame) -> DataFrame:
+    """Cohort-by-month retention matrix: one row per cohort month, one column per month index.
+
+    The pivot values are the month indexes present, which the time span bounds. The cohort
+    table is checkpointed first, so finding those values does not rebuild it.
+    """
+    from tillroll.sources import checkpointed
+
+    return (
+        checkpointed(cohorts).groupBy("cohort_month", "cohort_size")
+        .pivot("month_index")
+        .agg(F.first("retention_rate"))
+        .orderBy("cohort_month")
+    )
+
+
+def customer_value_matrix(customers: DataFrame, segments: DataFrame) -> DataFrame:
+    """Purchasers by segment and customer type: customers and mean lifetime value."""
+    j = customers.join(segments.select("customer_id", "segment"), "customer_id", "left").filter(
+        F.col("count_lifetime_orders") > 0
+    )
+    return j.groupBy("segment", "customer_type").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.round(F.avg("lifetime_spend").cast("double"), 2).alias("avg_lifetime_value"),
+    )
+
+
+def headline_kpis(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """One row of a page's headline figures, all computed in a single aggregation."""
+    return df.agg(*[c.alias(name) for name, c in measures.items()])
+
+
+def payments_headline(payments: DataFrame, reconciliation: DataFrame | None = None) -> DataFrame:
+    """Payments page tiles: attempts, success rate, captured and refunded dollars, disputes."""
+    from tillroll.functions import cents_to_dollars
+
+    return headline_kpis(payments, {
+        "attempts": F.count(F.lit(1)),
+        "success_rate": rate(F.count_if(F.col("status") == "captured"), F.count(F.lit(1)), 4),
+        "captured_amount": cents_to_dollars(F.sum("captured_cents")),
+        "refunded_amount": cents_to_dollars(F.sum("refunded_cents")),
+        "disputed_payments": F.count_if(F.col("dispute_count") > 0),
+        "chargebacks": F.count_if(F.col("is_chargeback")),
+    })
+
+
+def pipeline_headline(run_health: DataFrame) -> DataFrame:
+    """Pipeline page tiles: runs, run success rate, mean run seconds, models errored."""
+    return headline_kpis(run_health, {
+        "runs": F.count(F.lit(1)),
+        "run_success_rate": F.round(F.avg(F.col("is_success").cast("int")), 4),
+        "avg_run_seconds": F.round(F.avg("total_seconds"), 2),
+        "models_errored": F.sum("models_errored"),
+    })

@@ -61,3 +61,12 @@ def sales_overview_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     from tillroll.serving.dashboard import sales_overview_kpis as _kpis
 
     return _kpis(store.mart_sales_performance(ModelGraph(spark, base_dir).orders_core))
+
+
+def retention_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return V.retention_matrix(store.mart_customer_retention_cohorts(ModelGraph(spark, base_dir).orders_core))
+
+
+def customer_value_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = ModelGraph(spark, base_dir).customers
+    return V.customer_value_matrix(c, mart_customer_segments(c))
