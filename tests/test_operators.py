@@ -177,3 +177,25 @@ def test_exact_quantiles_many_matches_single_column_version(spark):
     assert q["f"] == [_disc_quantile([r[0] for r in rows], p) for p in (0.5, 0.75)]
     assert q["m"] == [_disc_quantile([r[1] for r in rows], p) for p in (0.75, 0.1)]
     assert isinstance(q["f"][0], int)
+
+
+def test_asof_with_coarse_and_fine_buckets_agree(spark):
+    rng = random.Random(21)
+    week = dt.timedelta(days=7)
+    left = [(f"l{i}", f"k{rng.randint(0, 2)}", T0 + dt.timedelta(minutes=rng.randint(0, 60 * 24 * 30))) for i in range(200)]
+    right = [(f"r{i:04d}", f"k{rng.randint(0, 2)}", T0 + dt.timedelta(minutes=rng.randint(0, 60 * 24 * 30))) for i in range(600)]
+    right += [("r9999", "k0", left[0][2] - week)]  # exactly at the window's far end
+    ldf = spark.createDataFrame(left, "id string, k string, t timestamp_ntz")
+    rdf = spark.createDataFrame(right, "rid string, k string, rt timestamp_ntz")
+    results = []
+    for m in (1, 7, 168, 1000):
+        got = asof_within(ldf, rdf, "k", "t", "rt", week, "rid", [], buckets_per_lookback=m).select("id", "rid").collect()
+        results.append(dict(map(tuple, got)))
+    assert all(r == results[0] for r in results)
+    expected = {}
+    for lid, k, t in left:
+        cands = [(rt, rid) for rid, rk, rt in right if rk == k and t - week <= rt <= t]
+        if cands:
+            best_t = max(c[0] for c in cands)
+            expected[lid] = min(rid for rt, rid in cands if rt == best_t)
+    assert results[0] == expected
