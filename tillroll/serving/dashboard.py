@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import rate
+from tillroll.sources import checkpointed
 
 KPI_COLUMNS = ["kpi", "value", "prior_value", "change_pct"]
 
@@ -108,8 +109,11 @@ HEALTH_CUTOFFS = {
 
 
 def business_health(kpis: DataFrame, catalogue: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """One graded row per business area: Strong, Watch or Attention."""
-    k = kpis
+    """One graded row per business area: Strong, Watch or Attention.
+
+    The KPI table (a few rows) is read by six branches, so it is checkpointed once.
+    """
+    k = checkpointed(kpis)
 
     def area(name: str, kpi: str, use_change: bool) -> DataFrame:
         v = F.col("change_pct") if use_change else F.col("value")
@@ -133,7 +137,11 @@ def business_health(kpis: DataFrame, catalogue: DataFrame, campaigns: DataFrame)
 
 
 def insights(kpis: DataFrame, campaigns: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Ranked findings: opportunities, risks and trends from KPIs, campaigns and alerts."""
+    """Ranked findings: opportunities, risks and trends from KPIs, campaigns and alerts.
+
+    The KPI table is read by three branches, so it is checkpointed once.
+    """
+    kpis = checkpointed(kpis)
     parts = [
         kpis.filter((F.col("kpi") == "revenue") & (F.col("change_pct") >= 5)).select(
             F.lit("opportunity").alias("kind"), F.concat(F.lit("Revenue up "), F.col("change_pct").cast("string"), F.lit("% on the prior month")).alias("finding"),

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources import read_raw
+from tillroll.sources import raw_schema, read_if_exists, read_raw
 from tillroll.staging import STAGE_SPECS, stage
 
 
@@ -34,14 +35,18 @@ stg_payment_attempts = _staged("stg_payment_attempts")
 stg_marketing_events = _staged("stg_marketing_events")
 
 
-def present_raw_tables(base_dir: str) -> list[str]:
-    """Staged models whose raw table exists in ``base_dir``."""
-    import os
+def present_raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """Staged model name -> its raw table, for every raw table that exists under ``base_dir``.
 
-    out = []
+    Presence is probed through Spark's reader, so any file system the session can read works.
+    """
+    out = {}
     for model, (raw, _) in STAGE_SPECS.items():
-        if os.path.exists(os.path.join(base_dir, f"{raw}.parquet")) or os.path.isdir(os.path.join(base_dir, raw)):
-            out.append(model)
+        for path in (os.path.join(base_dir, f"{raw}.parquet"), os.path.join(base_dir, raw)):
+            df = read_if_exists(spark, path, raw_schema(raw))
+            if df is not None:
+                out[model] = df
+                break
     return out
 
 
@@ -52,9 +57,9 @@ def stage_other_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     union of one small aggregate per table.
     """
     parts = []
-    for model in present_raw_tables(base_dir):
+    for model, raw_df in present_raw_tables(spark, base_dir).items():
         raw = STAGE_SPECS[model][0]
-        staged = stage(read_raw(spark, base_dir, raw), model)
+        staged = stage(raw_df, model)
         parts.append(
             staged.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(model).alias("model"),
