@@ -6,6 +6,7 @@ from tillroll.functions.columns import (
     day_of,
     elapsed,
     month_of,
+    ntz_literal,
     rate,
     typed,
     round_half_up_long,
@@ -20,6 +21,7 @@ __all__ = [
     "day_of",
     "elapsed",
     "month_of",
+    "ntz_literal",
     "rate",
     "typed",
     "round_half_up_long",

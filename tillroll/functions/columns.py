@@ -105,3 +105,13 @@ def _split_schema(schema: str) -> list[str]:
     if cur.strip():
         parts.append(cur)
     return parts
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a naive ``datetime`` (or ISO text), independent of any time zone.
+
+    A Python datetime passed to ``lit`` becomes a zoned timestamp converted through the
+    session zone; going through ISO text keeps the wall clock exactly.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -23,13 +23,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import ntz_literal
+
 
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
 def _micros_col(c):
     """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ value, independent of the session time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c.cast("timestamp_ntz"))
+    return F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH), c.cast("timestamp_ntz"))
 
 
 def _micros(c: str):

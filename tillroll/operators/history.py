@@ -24,6 +24,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import ntz_literal
+
 
 def current_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The open (newest) version of each key, as one aggregate per key."""
@@ -56,7 +58,7 @@ def new_versions_by_check(
 
     ``check_cols`` None tracks every non-key column.
     """
-    rows = batch.dropDuplicates(list(keys)).withColumn("valid_from", F.lit(run_at).cast("timestamp_ntz"))
+    rows = batch.dropDuplicates(list(keys)).withColumn("valid_from", ntz_literal(run_at))
     if versions is None:
         return rows
     tracked = list(check_cols) if check_cols is not None else [c for c in batch.columns if c not in keys]

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import ntz_literal
+
 
 def high_water_mark(target: DataFrame | None, ts: str):
     """Largest ``ts`` in the target (one scalar), or None for an empty or missing target."""
@@ -26,7 +28,7 @@ def new_rows(batch: DataFrame, ts: str, hw, lookback: dt.timedelta | None = None
     if hw is None:
         return batch
     bound = hw - lookback if lookback else hw
-    return batch.filter(F.col(ts) > F.lit(bound))
+    return batch.filter(F.col(ts) > ntz_literal(bound))
 
 
 def latest_per_key(batch: DataFrame, key: str, ts: str) -> DataFrame:

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import ntz_literal
+
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
     """Rows whose ``col`` is NULL."""
@@ -99,5 +101,5 @@ def source_freshness(sources: Sequence[tuple[str, DataFrame, str]], as_of) -> Da
     ]
     return reduce(DataFrame.unionByName, parts).select(
         "source_name", "max_loaded_at",
-        F.timestamp_diff("SECOND", F.col("max_loaded_at"), F.lit(as_of).cast("timestamp_ntz")).alias("age_seconds"),
+        F.timestamp_diff("SECOND", F.col("max_loaded_at"), ntz_literal(as_of)).alias("age_seconds"),
     )
