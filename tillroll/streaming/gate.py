@@ -1,16 +1,15 @@
 """Admit store orders into the raw orders table once at least one of their items has landed.
 
-Orders and items arrive as two file streams, unioned into one query. Each micro-batch
-(``foreachBatch``) writes, under folders named by its batch id:
-
-- ``pending``: the batch's orders (one row per order id),
-- ``landed``: the distinct order ids of the batch's items,
-- ``items``: the batch's item rows, appended to the raw items table,
-- ``admitted``: orders now having an item and not admitted by an earlier batch.
-
-A batch replayed after a failure overwrites its own folders, so each order is admitted
-exactly once across restarts. Orders without items stay pending; items without an
-order only mark their order id as landed.
+Orders and items arrive as two file streams. The admitted orders are a stream-stream
+inner join of orders with the order ids of items, followed by a streaming
+deduplication on the order id: an order is emitted in the micro-batch where its first
+item meets it (whichever arrived first), and replays of an order, or further items,
+emit nothing. Both operators keep their state in the query's checkpointed state store,
+partitioned by order id across the cluster, so progress and the set of admitted orders
+survive restarts. A second query appends the landed items to the raw items table.
+
+Without a watermark the join and dedup state grows with the orders; where lateness is
+bounded, pass ``watermark`` to let Spark drop state older than that bound.
 """
 
 from __future__ import annotations
@@ -20,42 +19,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources import RAW_COLUMNS, raw_schema, read_if_exists
+from tillroll.sources import RAW_COLUMNS, raw_schema
 
 ORDER_COLS = RAW_COLUMNS["raw_orders"]
-ITEM_COLS = RAW_COLUMNS["raw_items"]
-
-
-def _union_streams(orders: DataFrame, items: DataFrame) -> DataFrame:
-    o = orders.select(F.lit("order").alias("_kind"), *[F.col(c) for c in ORDER_COLS],
-                      *[F.lit(None).cast("string").alias(f"item_{c}") for c in ITEM_COLS])
-    i = items.select(F.lit("item").alias("_kind"), *[F.lit(None).cast(raw_schema("raw_orders")[c].dataType).alias(c) for c in ORDER_COLS],
-                     *[F.col(c).alias(f"item_{c}") for c in ITEM_COLS])
-    return o.unionByName(i)
-
 
-def _batch_path(root: str, part: str, batch_id: int) -> str:
-    return os.path.join(root, part, f"batch_id={batch_id}")
 
-
-def admit_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Process one micro-batch of the union stream (idempotent per batch id)."""
-    orders = batch.filter(F.col("_kind") == "order").select(*ORDER_COLS).dropDuplicates(["id"])
-    items = batch.filter(F.col("_kind") == "item").select(*[F.col(f"item_{c}").alias(c) for c in ITEM_COLS])
-    orders.write.mode("overwrite").parquet(_batch_path(state_dir, "pending", batch_id))
-    items.write.mode("overwrite").parquet(_batch_path(state_dir, "items", batch_id))
-    items.select("order_id").distinct().write.mode("overwrite").parquet(_batch_path(state_dir, "landed", batch_id))
-
-    pending = spark.read.parquet(os.path.join(state_dir, "pending"))
-    landed = spark.read.parquet(os.path.join(state_dir, "landed")).select("order_id").distinct()
-    earlier = read_if_exists(spark, os.path.join(state_dir, "admitted"))
-    ready = pending.select(*ORDER_COLS).dropDuplicates(["id"]).join(
-        landed, F.col("id") == F.col("order_id"), "left_semi"
-    )
-    if earlier is not None:
-        earlier_ids = earlier.filter(F.col("batch_id") != batch_id).select(F.col("id").alias("_done"))
-        ready = ready.join(earlier_ids, F.col("id") == F.col("_done"), "left_anti")
-    ready.write.mode("overwrite").parquet(_batch_path(state_dir, "admitted", batch_id))
+def admitted(orders: DataFrame, items: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Orders (streaming) that have at least one item (streaming), one row per order id."""
+    ids = items.select(F.col("order_id").alias("_oid"))
+    if watermark:
+        orders = orders.withColumn("_t", F.col("ordered_at").cast("timestamp")).withWatermark("_t", watermark)
+    joined = orders.join(ids, orders["id"] == ids["_oid"], "inner").drop("_oid")
+    deduped = joined.dropDuplicatesWithinWatermark(["id"]) if watermark else joined.dropDuplicates(["id"])
+    return deduped.select(*ORDER_COLS)
 
 
 def gate_orders(
@@ -66,8 +42,13 @@ def gate_orders(
     checkpoint: str,
     file_format: str = "json",
     available_now: bool = True,
+    watermark: str | None = None,
 ):
-    """Run the gate over two folders of arriving files; admitted orders land in ``state_dir/admitted``."""
+    """Run the gate over two folders of arriving files.
+
+    Admitted orders are appended to ``state_dir/admitted`` and landed items to
+    ``state_dir/items``; each query has its own checkpoint under ``checkpoint``.
+    """
 
     def read(glob: str, table: str) -> DataFrame:
         r = spark.readStream.schema(raw_schema(table))
@@ -75,15 +56,18 @@ def gate_orders(
             r = r.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         return r.format(file_format).load(glob)
 
-    union = _union_streams(read(orders_glob, "raw_orders"), read(items_glob, "raw_items"))
-    writer = union.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, bid: admit_batch(spark, df, bid, state_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+    def start(df: DataFrame, name: str):
+        w = df.writeStream.format("parquet").option("checkpointLocation", os.path.join(checkpoint, name)).outputMode("append")
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+        return w.start(os.path.join(state_dir, name))
+
+    orders = read(orders_glob, "raw_orders")
+    items = read(items_glob, "raw_items")
+    queries = [start(admitted(orders, items, watermark), "admitted"), start(items, "items")]
     if available_now:
-        query.awaitTermination()
-    return query
+        for q in queries:
+            q.awaitTermination()
+    return queries
 
 
 def admitted_orders(spark: SparkSession, state_dir: str) -> DataFrame:
