@@ -4,7 +4,6 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from tillroll import checkout, payments, service, web
 from tillroll.customers.addresses import int_customer_addresses
