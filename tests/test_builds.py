@@ -37,3 +37,12 @@ def test_web_build_rerun_without_new_events_changes_nothing(spark, sf0001):
     assert _rows(b["fct_web_event"].select(*sorted(b["fct_web_event"].columns))) == fact
     assert _rows(b["fct_session"]) == sessions
     assert sorted(os.listdir(os.path.join(out, "fct_web_event"))) == ["v000001", "v000002"]
+
+
+def test_command_line_runner_writes_the_models(spark, sf0001, capsys):
+    from tillroll.plans.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="cli-")
+    main(["store_sales", "--input", sf0001, "--output", out])
+    assert {"order_items", "orders", "customers", "mart_sales_performance"} <= set(os.listdir(out))
+    assert "gross_margin_pct" in capsys.readouterr().out
