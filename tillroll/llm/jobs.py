@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, licences, mixing, packing
+from tillroll.llm import exact_dedup, licences, mixing, packing, secrets, toxicity
 from tillroll.llm.tables import read_table
 
 
@@ -42,3 +42,27 @@ def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
         "labels",
         "score",
     )
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document, by known form and by passing for random."""
+    found = secrets.scan(read_table(spark, base_dir, "documents"))
+    number = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[number(kind).alias(f"n_{kind}") for kind, *_ in secrets.FORMS],
+        F.sha2(secrets.written(F.col("known")), 256).alias("base_sha256"),
+        secrets.written(F.col("secrets")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels that are not held out."""
+    docs = read_table(spark, base_dir, "documents")
+    model = toxicity.fit(docs, read_table(spark, base_dir, "labels"))
+    return toxicity.score(docs, model).select(
+        "doc_id",
+        toxicity.held_out(F.col("doc_id")).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
