@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, licences, mixing, packing, secrets, toxicity
+from tillroll.llm import exact_dedup, jaccard, licences, mixing, packing, secrets, toxicity
 from tillroll.llm.tables import read_table
 
 
@@ -66,3 +66,9 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's class of near duplicates: five-word shingles, three quarters of them shared."""
+    found = jaccard.similar_classes(read_table(spark, base_dir, "documents"), width=5, percent=75)
+    return found.select("doc_id", "n_shingles", "component_id")
