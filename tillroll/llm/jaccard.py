@@ -219,3 +219,20 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     return own.join(stored(least), "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "key"
     )
+
+
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """The rows of ``docs`` without all but one of each class; the smallest doc_id of a class stays.
+
+    Rows with the same id and text are copies, of which one stays. A text without words has no
+    near duplicates and stays.
+    """
+    found = similar_classes(docs, width, percent)
+    dropped = (
+        found.where("n_shingles > 0 AND NOT (doc_id <=> component_id)").select("doc_id", F.col("key").alias("_key")).distinct()
+    )
+    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"), key.alias("_key"))
+    named = stored(dropped).withColumnRenamed("doc_id", "_other").withColumnRenamed("_key", "_other_key")
+    same = (rows["_key"] == named["_other_key"]) & rows["_id"].eqNullSafe(named["_other"])
+    return rows.join(named, same, "left_anti").select("_row.*")
