@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.tables import shared_folder, stored
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: Keep state on disk; do not reserve disk space ahead, which many small stores would mostly waste.
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: What the stream reads of each document.
 RECORD = "digest string, n_bytes bigint, doc_id bigint, file string, row bigint"
 _ENTRY = "digest string, n_bytes bigint, stays struct<doc_id: bigint, file: string, row: bigint>, copies bigint"
@@ -60,13 +63,15 @@ def update_registry(spark: SparkSession, landing: str, registry: str, checkpoint
     def append(changed: DataFrame, delivery: int) -> None:
         changed.write.mode("overwrite").parquet(f"{registry}/delivery={delivery}")
 
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE}
+    for name, value in _STATE.items():
+        spark.conf.set(name, value)
     try:
         writer = entries.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         writer.foreachBatch(append).trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def read_registry(spark: SparkSession, registry: str) -> DataFrame:
