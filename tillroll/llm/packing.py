@@ -6,7 +6,7 @@ shards of bounded size, and several islands evolve packings of each shard. A cro
 puts whole well-filled bins of one parent into the other, removes the bins that now hold
 a piece twice, and best-fits the pieces which that displaced. Between epochs the best
 packing of each island migrates to the next one. An island rests once its packing has
-reached the lower bound, the total length over the capacity.
+reached a lower bound.
 """
 
 from __future__ import annotations
@@ -100,11 +100,16 @@ def _fitness(bins: list[list[int]], lengths: list[int]) -> tuple[int, int]:
     return len(bins), -sum(sum(lengths[i] for i in b) ** 2 for b in bins)
 
 
+def lower_bound(lengths: list[int], capacity: int) -> int:
+    """No packing has fewer bins: they must hold the total, and pieces over half a bin never meet."""
+    return max(-(-sum(lengths) // capacity), sum(2 * n > capacity for n in lengths))
+
+
 def evolve(
     lengths: list[int], capacity: int, seed: int, known: list[list[list[int]]], population: int, children: int
 ) -> list[list[int]]:
     """The best packing an island finds in one epoch, starting from the known packings."""
-    least = -(-sum(lengths) // capacity)
+    least = lower_bound(lengths, capacity)
     rng = random.Random(seed)
     falling = sorted(range(len(lengths)), key=lambda i: (-lengths[i], i))
     pool = [*known] or [best_fit(lengths, falling, capacity)]
