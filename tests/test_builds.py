@@ -1,10 +1,16 @@
 """Scheduled builds are safe to rerun: tables are replaced, histories gain nothing, the fact is stable."""
 
+import datetime as dt
 import os
+import shutil
 import tempfile
 
 from tillroll.plans import builds
 
+from pyspark.sql import functions as F
+
+RUN_AT = dt.datetime(2026, 1, 1)
+
 
 def _rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
@@ -12,17 +18,17 @@ def _rows(df):
 
 def test_store_sales_rerun_replaces_tables(spark, sf0001):
     out = tempfile.mkdtemp(prefix="build-")
-    first = {k: _rows(v) for k, v in builds.store_sales_build(spark, sf0001, out).items() if k != "test_results"}
-    second = {k: _rows(v) for k, v in builds.store_sales_build(spark, sf0001, out).items() if k != "test_results"}
+    first = {k: _rows(v) for k, v in builds.store_sales_build(spark, sf0001, out, RUN_AT).items() if k != "test_results"}
+    second = {k: _rows(v) for k, v in builds.store_sales_build(spark, sf0001, out, RUN_AT).items() if k != "test_results"}
     assert first == second
     assert len(first["orders"]) == len({r[0] for r in first["orders"]})
 
 
 def test_history_rerun_adds_no_version(spark, sf0001):
     out = tempfile.mkdtemp(prefix="build-")
-    a = builds.account_history_build(spark, sf0001, out)
+    a = builds.account_history_build(spark, sf0001, out, RUN_AT)
     n_acc, n_prod, dim = a["account_history"].count(), a["product_history"].count(), _rows(a["dim_customer"])
-    b = builds.account_history_build(spark, sf0001, out)
+    b = builds.account_history_build(spark, sf0001, out, RUN_AT)
     assert (b["account_history"].count(), b["product_history"].count()) == (n_acc, n_prod)
     assert _rows(b["dim_customer"]) == dim
     open_versions = b["account_history"].filter("valid_to is null").groupBy("account_id").count()
@@ -36,7 +42,9 @@ def test_web_build_rerun_without_new_events_changes_nothing(spark, sf0001):
     b = builds.web_analytics_build(spark, sf0001, out)
     assert _rows(b["fct_web_event"].select(*sorted(b["fct_web_event"].columns))) == fact
     assert _rows(b["fct_session"]) == sessions
-    assert sorted(os.listdir(os.path.join(out, "fct_web_event"))) == ["v000001", "v000002"]
+    c = builds.web_analytics_build(spark, sf0001, out)
+    assert _rows(c["fct_web_event"].select(*sorted(c["fct_web_event"].columns))) == fact
+    assert sorted(os.listdir(os.path.join(out, "fct_web_event"))) == ["v000001", "v000002", "v000003"]
 
 
 def test_command_line_runner_writes_the_models(spark, sf0001, capsys):
@@ -46,3 +54,21 @@ def test_command_line_runner_writes_the_models(spark, sf0001, capsys):
     main(["store_sales", "--input", sf0001, "--output", out])
     assert {"order_items", "orders", "customers", "mart_sales_performance"} <= set(os.listdir(out))
     assert "gross_margin_pct" in capsys.readouterr().out
+
+
+def test_changed_product_gets_a_version_from_the_run_on(spark, sf0001, tmp_path):
+    base, out = str(tmp_path / "raw"), str(tmp_path / "out")
+    shutil.copytree(sf0001, base)
+    builds.account_history_build(spark, base, out, RUN_AT)
+    products = spark.read.parquet(f"{sf0001}/raw_products.parquet")
+    sku = products.where("price IS NOT NULL").agg(F.min("sku")).first()[0]
+    shutil.move(f"{base}/raw_products.parquet", f"{base}/before.parquet")
+    price = F.when(F.col("sku") == sku, F.col("price") + 1).otherwise(F.col("price"))
+    products.withColumn("price", price).write.parquet(f"{base}/raw_products.parquet")
+    later = RUN_AT + dt.timedelta(days=1)
+    for run_at in (later, later + dt.timedelta(days=1)):
+        history = builds.account_history_build(spark, base, out, run_at)["product_history"]
+    assert history.count() == products.count() + 1
+    key = next(c for c in ("product_id", "sku") if c in history.columns)
+    got = sorted((r.valid_from, r.valid_to) for r in history.where(F.col(key) == sku).collect() if r.valid_to)
+    assert got == [(RUN_AT, later)]

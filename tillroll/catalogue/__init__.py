@@ -5,19 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.sources import checkpointed
+
 # Attributes pivoted into columns, with the type each is cast to after the pivot.
 PRODUCT_ATTRIBUTES = {"vegetarian": "boolean", "spice_level": "bigint", "calories": "bigint", "allergens": "string"}
 
 
 def dim_category(categories: DataFrame) -> DataFrame:
-    """Each category with its parent's name, a top-level flag and an orphaned-parent flag."""
-    parent = categories.select(F.col("category_id").alias("_pid"), F.col("category_name").alias("parent_category_name"))
-    j = categories.join(parent, categories["parent_category_id"] == parent["_pid"], "left")
-    return j.select(
+    """Each category with its parent's name, its depth and its path of names from the top.
+
+    A category whose parent does not exist starts a path of its own and is flagged, as are
+    the members of a circle of parents, which have no path. The table is walked level by
+    level from the top, once per level.
+    """
+    known = categories.select(F.col("category_id").alias("_pid"), F.col("category_name").alias("parent_category_name"))
+    rows = categories.join(known, categories["parent_category_id"] == known["_pid"], "left").select(
         "category_id", "category_name", "parent_category_id", "parent_category_name",
         F.col("parent_category_id").isNull().alias("is_top_level"),
         (F.col("parent_category_id").isNotNull() & F.col("_pid").isNull()).alias("has_orphaned_parent"),
     )
+    top = rows.filter("is_top_level OR has_orphaned_parent")
+    level = checkpointed(top.select("category_id", F.lit(1).alias("depth"), F.array("category_name").alias("path")))
+    placed = level
+    while not level.isEmpty():
+        above = level.select(F.col("category_id").alias("parent_category_id"), "depth", "path")
+        level = checkpointed(rows.join(above, "parent_category_id").select(
+            "category_id", (F.col("depth") + 1).alias("depth"), F.array_append("path", F.col("category_name")).alias("path")
+        ))
+        placed = placed.unionByName(level)
+    return rows.join(placed, "category_id", "left").withColumn("path", F.array_join("path", " > "))
 
 
 def int_product_attributes(attributes: DataFrame) -> DataFrame:

@@ -18,19 +18,6 @@ def time_spine(spark: SparkSession, start: dt.date = SPINE_START, end: dt.date =
     )
 
 
-def spine_covering(fact_days: DataFrame, start: dt.date = SPINE_START, end: dt.date = SPINE_END) -> DataFrame:
-    """The spine from ``start`` up to ``end``, widened to cover every day of a fact.
-
-    ``fact_days`` has one column of days; only its minimum and maximum are used.
-    """
-    c = fact_days.columns[0]
-    bounds = fact_days.agg(
-        F.least(F.min(F.col(c).cast("date")), F.lit(start)).alias("lo"),
-        F.greatest(F.max(F.col(c).cast("date")), F.date_sub(F.lit(end), 1)).alias("hi"),
-    ).select(F.coalesce("lo", F.lit(start)).alias("lo"), F.coalesce("hi", F.date_sub(F.lit(end), 1)).alias("hi"))
-    return bounds.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias("date_day"))
-
-
 def dim_date(spine: DataFrame) -> DataFrame:
     """Calendar parts of each spine day; weeks start on Sunday and days before the first Sunday are week 0."""
     d = F.col("date_day")

@@ -1,16 +1,15 @@
-"""Calendar queries: the spine serves the order fact, so it is built to cover its days."""
+"""Calendar queries over the fixed daily spine; no table changes their rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.dates import dim_date as _dim_date
-from tillroll.dates import spine_covering
-from tillroll.sources import read_raw
+from tillroll.dates import time_spine as _time_spine
 
 
 def time_spine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spine_covering(read_raw(spark, base_dir, "raw_orders").select("ordered_at"))
+    return _time_spine(spark)
 
 
 def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:

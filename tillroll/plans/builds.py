@@ -21,14 +21,11 @@ from tillroll.quality.jobs import store_test_results
 from tillroll.sources import materialize, read_if_exists, read_raw
 from tillroll.web.loads import load_events
 
-PRODUCT_RUN_TIMES = (dt.datetime(2025, 1, 1), dt.datetime(2025, 6, 1))
-
-
 def _publish(df: DataFrame, out_dir: str, name: str) -> DataFrame:
     return materialize(df, name, path=os.path.join(out_dir, name))
 
 
-def store_sales_build(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def store_sales_build(spark: SparkSession, base_dir: str, out_dir: str, run_at: dt.datetime) -> dict[str, DataFrame]:
     """Write order_items, orders, customers and the four sales marts, then store the check results."""
     g = ModelGraph(spark, base_dir)
     out = {}
@@ -44,7 +41,7 @@ def store_sales_build(spark: SparkSession, base_dir: str, out_dir: str) -> dict[
     out["mart_customer_retention_cohorts"] = _publish(
         store.mart_customer_retention_cohorts(o), out_dir, "mart_customer_retention_cohorts"
     )
-    out["test_results"] = store_test_results(spark, base_dir, out_dir)
+    out["test_results"] = store_test_results(spark, base_dir, out_dir, run_at)
     return out
 
 
@@ -52,45 +49,32 @@ def web_analytics_build(spark: SparkSession, base_dir: str, out_dir: str) -> dic
     """Load the event fact incrementally (every event on an empty fact), then rebuild the session fact.
 
     The fact is written to a new version folder per run and the newest version is read
-    as the target, so a run never overwrites the files it reads.
+    as the target, so a run never overwrites the files it reads. ``fct_web_event_versions``
+    lists the versions that were written completely.
     """
     g = ModelGraph(spark, base_dir)
     fact_root = os.path.join(out_dir, "fct_web_event")
-    versions = sorted(_list_versions(spark, fact_root))
-    target = os.path.join(fact_root, versions[-1]) if versions else None
-    new_version = f"v{len(versions) + 1:06d}"
-    fact = load_events(spark, target, g.stg("stg_web_events"), g.stg("stg_sessions"), os.path.join(fact_root, new_version))
+    log = os.path.join(out_dir, "fct_web_event_versions")
+    written = read_if_exists(spark, log, "version int")
+    latest = (written.agg({"version": "max"}).first()[0] if written is not None else None) or 0
+    target = os.path.join(fact_root, f"v{latest:06d}") if latest else None
+    new_version = os.path.join(fact_root, f"v{latest + 1:06d}")
+    fact = load_events(spark, target, g.stg("stg_web_events"), g.stg("stg_sessions"), new_version)
+    spark.createDataFrame([(latest + 1,)], "version int").coalesce(1).write.mode("append").parquet(log)
     sessions = _publish(web.fct_session(g.stg("stg_sessions"), g.stg("stg_web_events")), out_dir, "fct_session")
     return {"fct_web_event": fact, "fct_session": sessions}
 
 
-def _list_versions(spark: SparkSession, root: str) -> list[str]:
-    """Version folders (v000001, ...) of a table root, listed through Spark's file index."""
-    listing = read_if_exists(spark, root)
-    if listing is None:
-        return []
-    files = listing.inputFiles()
-    names = set()
-    for f in files:
-        rel = f.split(root.rstrip("/") + "/", 1)[-1]
-        head = rel.split("/", 1)[0]
-        if head.startswith("v") and head[1:].isdigit():
-            names.add(head)
-    return sorted(names)
-
-
-def account_history_build(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """Extend the account and product histories, then rebuild the customer dimension."""
+def account_history_build(spark: SparkSession, base_dir: str, out_dir: str, run_at: dt.datetime) -> dict[str, DataFrame]:
+    """Extend the account and product histories as of ``run_at``, then rebuild the customer dimension."""
     g = ModelGraph(spark, base_dir)
     acc = history.snapshot_accounts(spark, g.stg("stg_customer_accounts"), os.path.join(out_dir, "account_history"))
-    prod = None
-    for run_at in PRODUCT_RUN_TIMES:
-        prod = history.snapshot_products(spark, g.stg("stg_products"), os.path.join(out_dir, "product_history"), run_at)
+    prod = history.snapshot_products(spark, g.stg("stg_products"), os.path.join(out_dir, "product_history"), run_at)
     dim = _publish(history.dim_customer(acc, read_raw(spark, base_dir, "raw_customers")), out_dir, "dim_customer")
     return {"account_history": acc, "product_history": prod, "dim_customer": dim}
 
 
-def nightly_build(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+def nightly_build(spark: SparkSession, base_dir: str, out_dir: str, run_at: dt.datetime) -> DataFrame:
     """The full build: histories, store sales, web analytics, segments and the data checks.
 
     Returns one row per written model with its row count (read from the written table).
@@ -100,8 +84,8 @@ def nightly_build(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame
     from pyspark.sql import functions as F
 
     written: dict[str, DataFrame] = {}
-    written.update(account_history_build(spark, base_dir, out_dir))
-    written.update(store_sales_build(spark, base_dir, out_dir))
+    written.update(account_history_build(spark, base_dir, out_dir, run_at))
+    written.update(store_sales_build(spark, base_dir, out_dir, run_at))
     written.update(web_analytics_build(spark, base_dir, out_dir))
     written["mart_customer_segments"] = _publish(
         mart_customer_segments(written["customers"]), out_dir, "mart_customer_segments"
@@ -125,13 +109,13 @@ DIM_CUSTOMER_SCHEMA = (
 )
 
 
-def store_sales_refresh_rows(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    return typed(store_sales_build(spark, base_dir, out_dir)["mart_sales_performance"], SALES_PERFORMANCE_SCHEMA)
+def store_sales_refresh_rows(spark: SparkSession, base_dir: str, out_dir: str, run_at: dt.datetime) -> DataFrame:
+    return typed(store_sales_build(spark, base_dir, out_dir, run_at)["mart_sales_performance"], SALES_PERFORMANCE_SCHEMA)
 
 
 def web_analytics_refresh_rows(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     return typed(web_analytics_build(spark, base_dir, out_dir)["fct_session"], SESSION_SCHEMA)
 
 
-def account_history_refresh_rows(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    return typed(account_history_build(spark, base_dir, out_dir)["dim_customer"], DIM_CUSTOMER_SCHEMA)
+def account_history_refresh_rows(spark: SparkSession, base_dir: str, out_dir: str, run_at: dt.datetime) -> DataFrame:
+    return typed(account_history_build(spark, base_dir, out_dir, run_at)["dim_customer"], DIM_CUSTOMER_SCHEMA)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import builds
 from tillroll.sources import work_dir
 
+#: When these builds take place; a scheduler passes its own time.
+RUN_AT = dt.datetime(2026, 1, 1)
+
 
 def store_sales_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    return builds.store_sales_refresh_rows(spark, base_dir, work_dir(spark, "store_sales_build"))
+    return builds.store_sales_refresh_rows(spark, base_dir, work_dir(spark, "store_sales_build"), RUN_AT)
 
 
 def web_analytics_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -17,8 +22,8 @@ def web_analytics_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def account_history_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    return builds.account_history_refresh_rows(spark, base_dir, work_dir(spark, "history_build"))
+    return builds.account_history_refresh_rows(spark, base_dir, work_dir(spark, "history_build"), RUN_AT)
 
 
 def nightly_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    return builds.nightly_build(spark, base_dir, work_dir(spark, "nightly_build"))
+    return builds.nightly_build(spark, base_dir, work_dir(spark, "nightly_build"), RUN_AT)

@@ -74,14 +74,14 @@ def run_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.check_report([C.CheckResult(n, sev, fn(spark, base_dir)) for n, sev, fn in CHECKS])
 
 
-def store_test_results(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+def store_test_results(spark: SparkSession, base_dir: str, out_dir: str, run_at: dt.datetime) -> DataFrame:
     """Run the checks and store their results as a test-results table stamped with the run time."""
-    report = run_checks(spark, base_dir).withColumn("created_at", F.localtimestamp())
+    report = run_checks(spark, base_dir).withColumn("created_at", F.lit(run_at).cast("timestamp_ntz"))
     return materialize(report, "test_results", path=os.path.join(out_dir, "test_results"))
 
 
 def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    stored = store_test_results(spark, base_dir, work_dir(spark, "test_results"))
+    stored = store_test_results(spark, base_dir, work_dir(spark, "test_results"), FRESHNESS_AS_OF)
     return stored.select("check_name", "severity", "failures", "status")
 
 

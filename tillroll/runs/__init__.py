@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,11 +53,11 @@ def mart_model_performance(run_results: DataFrame, models: DataFrame, project: s
     )
 
 
-def slowest_models(model_performance: DataFrame, recent: int = 2000, n: int = 20) -> DataFrame:
-    """Among the most recent runs, the n models with the highest mean seconds: runs, mean, maximum, errors."""
+def slowest_models(model_performance: DataFrame, since: dt.datetime | None = None, n: int = 20) -> DataFrame:
+    """Among the runs created from ``since`` on (all by default), the n models with the highest mean seconds."""
     from tillroll.serving import top_k
 
-    latest = model_performance.orderBy(F.col("created_at").desc(), F.col("model_execution_id")).limit(recent)
+    latest = model_performance if since is None else model_performance.filter(F.col("created_at") >= F.lit(since))
     g = latest.groupBy("name").agg(
         F.count(F.lit(1)).alias("runs"), F.round(F.avg("execution_seconds"), 3).alias("avg_seconds"),
         F.round(F.max("execution_seconds"), 3).alias("max_seconds"), F.count_if("is_error").alias("errors"),

@@ -178,16 +178,18 @@ def mart_support(tickets: DataFrame, agents: DataFrame) -> DataFrame:
         F.count_if(F.col("reopen_count") > 0).alias("reopened_tickets"),
         F.round(F.avg("minutes_to_first_response"), 1).alias("avg_minutes_to_first_response"),
         F.round(F.avg("hours_to_resolve"), 1).alias("avg_hours_to_resolve"),
+        F.count("minutes_to_first_response").alias("answered_tickets"), F.sum("minutes_to_first_response").alias("response_minutes"),
+        F.count("hours_to_resolve").alias("timed_resolutions"), F.sum("hours_to_resolve").alias("resolution_hours"),
         F.count_if(~F.col("is_resolved")).alias("open_backlog"),
         F.count_if(~F.col("is_resolved") & F.col("priority").isin("high", "urgent")).alias("open_urgent"),
     )
 
 
 def support_team_performance(support: DataFrame) -> DataFrame:
-    """Per team and agent: tickets, resolved and reopen rates, mean times; rows without a team are excluded."""
+    """Per team and agent: tickets, resolved and reopen rates, mean times over tickets; rows without a team are excluded."""
     g = support.filter(F.col("team").isNotNull()).groupBy("team", "agent_id", "agent_name").agg(
         F.sum("tickets").alias("tickets"), F.sum("resolved_tickets").alias("resolved"), F.sum("reopened_tickets").alias("reopened"),
-        F.round(F.avg("avg_minutes_to_first_response"), 1).alias("avg_minutes_to_first_response"),
-        F.round(F.avg("avg_hours_to_resolve"), 1).alias("avg_hours_to_resolve"),
+        F.round(F.try_divide(F.sum("response_minutes"), F.sum("answered_tickets")), 1).alias("avg_minutes_to_first_response"),
+        F.round(F.try_divide(F.sum("resolution_hours"), F.sum("timed_resolutions")), 1).alias("avg_hours_to_resolve"),
     )
     return g.select("*", rate("resolved", "tickets", 4).alias("resolved_rate"), rate("reopened", "tickets", 4).alias("reopen_rate"))

@@ -13,17 +13,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from tillroll.sources.schemas import RAW_COLUMNS, raw_schema
 
 
-def table_path(base_dir: str, name: str) -> str:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is at ``path``, on whichever file system Spark reads it from."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
+def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
     """Location of a table under a folder: ``<base>/<name>.parquet`` when present, else ``<base>/<name>``."""
-    p = os.path.join(base_dir, f"{name}.parquet")
-    if "://" in base_dir or os.path.exists(p):
-        return p
-    return os.path.join(base_dir, name)
+    path = os.path.join(base_dir, f"{name}.parquet")
+    return path if path_exists(spark, path) else os.path.join(base_dir, name)
 
 
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -31,16 +34,18 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in RAW_COLUMNS:
         reader = reader.schema(raw_schema(name))
-    return reader.parquet(table_path(base_dir, name))
+    return reader.parquet(table_path(spark, base_dir, name))
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The Parquet table at ``path`` (with a declared schema if given), or None when nothing is there."""
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
+    """The Parquet table at ``path`` (with a declared schema if given), or None when nothing is there.
+
+    A table that is there and cannot be read is an error.
+    """
+    if not path_exists(spark, path):
         return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

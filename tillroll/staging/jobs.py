@@ -37,16 +37,10 @@ stg_marketing_events = _staged("stg_marketing_events")
 
 def present_raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """Staged model name -> its raw table, for every raw table that exists under ``base_dir``.
-
-    Local folders are checked on disk; other file systems are probed through Spark's reader.
     """
-    local = "://" not in base_dir or base_dir.startswith("file:")
-    root = base_dir[len("file:"):] if base_dir.startswith("file:") else base_dir
     out = {}
     for model, (raw, _) in STAGE_SPECS.items():
         for path in (os.path.join(base_dir, f"{raw}.parquet"), os.path.join(base_dir, raw)):
-            if local and not os.path.exists(os.path.join(root, os.path.basename(path))):
-                continue
             df = read_if_exists(spark, path, raw_schema(raw))
             if df is not None:
                 out[model] = df
