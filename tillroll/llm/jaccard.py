@@ -12,7 +12,7 @@ own transpose. It is computed in blocks, and only where a link is possible:
 * For the others the full sets are compared.
 
 Only the classes of linked documents are wanted. Large groups are therefore first linked to
-one of their members each, and blocks leave out pairs that are in one class already. All other
+a few of their members, and blocks leave out pairs that are in one class already. All other
 possible pairs are tried, so no link between classes is missed.
 """
 
@@ -29,8 +29,10 @@ from tillroll.llm.components import components
 from tillroll.llm.shingles import shingles
 from tillroll.llm.tables import stored
 
-#: From so many documents on, a shingle's documents are linked to one of them first.
+#: From so many documents on, a shingle's documents are linked to a few of them first.
 _LARGE = 64
+#: So many members of a large group are tried as the one to link to, since some may lie at its edge.
+_HUBS = 4
 #: At most so many frequent shingles are put last; others keep their place, which costs time only.
 _FREQUENT = 500_000
 
@@ -194,7 +196,9 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     entries = prints.where("firsts IS NOT NULL").select(F.explode("firsts").alias("shingle"), "name", F.col("n_shingles").alias("size"))
     entries = stored(entries.repartition("shingle").mapInArrow(_shared, "shingle long, name long, size long"))
 
-    hubs = entries.groupBy("shingle").agg(F.min("name").alias("b"), F.count("*").alias("n")).where(F.col("n") > _LARGE)
+    chosen = [F.min_by("name", F.xxhash64("name", F.lit(k))) for k in range(_HUBS)]
+    hubs = entries.groupBy("shingle").agg(F.array(*chosen).alias("hubs"), F.count("*").alias("n"))
+    hubs = hubs.where(F.col("n") > _LARGE).select("shingle", F.explode(F.array_distinct("hubs")).alias("b"))
     starred = entries.join(hubs, "shingle").where("name <> b").select(F.col("name").alias("a"), "b").distinct()
     linked = stored(_verified(stored(starred), names, texts, width, percent))
     classes = components(linked).withColumnRenamed("node", "name")
