@@ -9,6 +9,8 @@ own transpose. It is computed in blocks, and only where a link is possible:
   share rarely count among the first.
 * Shingles are dealt out to blocks; each adds up how many first shingles a pair shares. Pairs
   whose sum cannot reach the needed overlap any more, given both sizes, are discarded.
+* A pair whose earliest shared shingle is a frequent one has no more in common than what follows
+  in both sets. Where that is too little, the frequent shingle does not form the pair at all.
 * For the others the full sets are compared.
 
 Only the classes of linked documents are wanted. Large groups are therefore first linked to
@@ -35,6 +37,8 @@ _LARGE = 64
 _HUBS = 4
 #: At most so many frequent shingles are put last; others keep their place, which costs time only.
 _FREQUENT = 500_000
+#: Rows and columns of the matrix that are multiplied at a time.
+_TILE = 1024
 
 
 def _first(size, percent: int):
@@ -42,8 +46,13 @@ def _first(size, percent: int):
     return size - (size * percent + 99) // 100 + 1
 
 
-def _frequent(texts: DataFrame, width: int) -> np.ndarray:
-    """Sorted hashes of the most frequent shingles, counted where a task meets them repeatedly."""
+def _needed(size_a, size_b, percent: int):
+    """The least overlap that links two sets of these sizes."""
+    return (percent * (size_a + size_b) + percent + 99) // (100 + percent)
+
+
+def _frequent(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the most frequent shingles, counted where a task meets them repeatedly, and their ranks."""
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,40 +66,53 @@ def _frequent(texts: DataFrame, width: int) -> np.ndarray:
     counted = texts.select("text").mapInArrow(repeated, "shingle long, documents long")
     most = counted.groupBy("shingle").agg(F.sum("documents").alias("n")).where(F.col("n") >= _LARGE)
     found = most.orderBy(F.desc("n"), "shingle").limit(_FREQUENT).select("shingle").toArrow()
-    return np.sort(found.column(0).to_numpy().view(np.uint64))
+    found = found.column(0).to_numpy().view(np.uint64)
+    order = np.argsort(found)
+    return found[order], len(found) - order
 
 
-def _prints(texts: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Per document its set's size and hash (the set's name), and, once per task and set, its first shingles."""
+def _prints(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per document its set's size and hash (the set's name), and, once per task and set, its first shingles.
+
+    Shingles come in the order of their hashes, then the frequent ones, the most frequent last.
+    ``common`` is how many of the first ones are frequent.
+    """
+    frequent, rank = _frequent(texts, width)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            sizes, names, firsts = [], [], []
+            sizes, names, common, firsts = [], [], [], []
             for own in shingles(batch.column("text"), width):
                 name = int(np.bitwise_xor.reduce(own * (own | np.uint64(1))) >> np.uint64(1)) if len(own) else None
                 sizes.append(len(own))
                 names.append(name)
+                common.append(0)
                 if name is None or name in seen:
                     firsts.append(None)
                     continue
                 seen.add(name)
-                last = np.zeros(len(own), bool)
                 if len(frequent):
-                    last = frequent[np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)] == own
-                firsts.append(np.concatenate([own[~last], own[last]])[: _first(len(own), percent)].view(np.int64))
+                    place = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
+                    ranks = np.where(frequent[place] == own, rank[place], 0)
+                    own = own[np.argsort(ranks, kind="stable")]
+                    common[-1] = max(0, _first(len(own), percent) - int((ranks == 0).sum()))
+                firsts.append(own[: _first(len(own), percent)].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     batch.column("key"),
                     pa.array(sizes, pa.int64()),
                     pa.array(names, pa.int64()),
+                    pa.array(common, pa.int32()),
                     pa.array(firsts, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "key", "n_shingles", "name", "firsts"],
+                names=["doc_id", "key", "n_shingles", "name", "common", "firsts"],
             )
 
-    return texts.mapInArrow(read, "doc_id long, key long, n_shingles long, name long, firsts array<long>")
+    return texts.mapInArrow(
+        read, "doc_id long, key long, n_shingles long, name long, common int, firsts array<long>"
+    )
 
 
 def _whole(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
@@ -100,62 +122,77 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of a block's entries (shingle, name, size), each once, those whose shingle has several documents."""
+    """Of a block's entries (shingle, name, size, common, later), each once, those whose shingle has several documents."""
     table = _whole(batches)
     if table is None:
         return
-    shingle, name, size = (table.column(c).to_numpy() for c in ("shingle", "name", "size"))
+    shingle, name = (table.column(c).to_numpy() for c in ("shingle", "name"))
     order = np.lexsort((name, shingle))
-    shingle, name, size = shingle[order], name[order], size[order]
+    shingle, name = shingle[order], name[order]
     new = np.ones(len(order), bool)
     new[1:] = (shingle[1:] != shingle[:-1]) | (name[1:] != name[:-1])
-    shingle, name, size = shingle[new], name[new], size[new]
+    shingle, order = shingle[new], order[new]
     several = np.zeros(len(shingle), bool)
     same = shingle[1:] == shingle[:-1]
     several[1:] |= same
     several[:-1] |= same
-    out = pa.table({"shingle": shingle[several], "name": name[several], "size": size[several]})
-    yield from out.to_batches(max_chunksize=100_000)
+    yield from table.take(pa.array(order[several])).to_batches(max_chunksize=100_000)
 
 
 def _products(percent: int):
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs (a, b) of a block in different classes, with how many of its shingles both have."""
+        """Pairs (a, b) of a block in different classes, with how many of its shingles both have.
+
+        ``needed`` is the overlap that the pair must still find in this and other blocks.
+        """
         table = _whole(batches)
         if table is None:
             return
-        shingle, name, size, root = (table.column(c).to_numpy() for c in ("shingle", "name", "size", "root"))
-        order = np.lexsort((name, shingle))
-        name, size, root = name[order], size[order], root[order]
-        bounds = np.flatnonzero(np.diff(shingle[order], prepend=shingle[order[0]] - 1, append=shingle[order[-1]] + 1))
+        columns = (table.column(c).to_numpy().astype(np.int64) for c in ("shingle", "name", "size", "common", "later", "root"))
+        shingle, name, size, common, later, root = columns
+        order = np.lexsort((name, size, shingle))
+        shingle, name, size, common, later, root = (x[order] for x in (shingle, name, size, common, later, root))
+        frequent = size - later > _first(size, percent) - common
+        bounds = np.flatnonzero(np.diff(shingle, prepend=shingle[0] - 1, append=shingle[-1] + 1))
         found: list[tuple[np.ndarray, np.ndarray]] = []
         held = 0
 
         def summed() -> pa.RecordBatch:
-            pairs = np.stack([np.concatenate(x) for x in zip(*found)])
-            pairs = pairs[:, np.lexsort(pairs[::-1])]
-            starts = np.flatnonzero(np.any(np.diff(pairs, axis=1, prepend=pairs[:, :1] - 1), axis=0))
-            counts = np.diff(np.append(starts, pairs.shape[1]))
-            a, b = pairs[:, starts]
+            a, b = (np.concatenate(x) for x in zip(*found))
+            by_pair = np.lexsort((b, a))
+            a, b = a[by_pair], b[by_pair]
+            starts = np.flatnonzero(np.diff(a, prepend=-1) | np.diff(b, prepend=-1))
+            counts = np.diff(np.append(starts, len(a)))
+            a, b = a[starts], b[starts]
+            # Behind the first shingles lie at most so many, and frequent ones may have been left out.
+            size_a, size_b, left_out = size_of[a], size_of[b], np.minimum(common_of[a], common_of[b])
+            behind = np.maximum(size_a - _first(size_a, percent), size_b - _first(size_b, percent))
+            needed = _needed(size_a, size_b, percent) - behind - left_out
             return pa.RecordBatch.from_arrays(
-                [pa.array(name_of[a]), pa.array(name_of[b]), pa.array(size_of[a]), pa.array(size_of[b]), pa.array(counts)],
-                names=["a", "b", "size_a", "size_b", "overlap"],
+                [pa.array(name_of[a]), pa.array(name_of[b]), pa.array(needed), pa.array(counts)],
+                names=["a", "b", "needed", "overlap"],
             )
 
         name_of, first, number = np.unique(name, return_index=True, return_inverse=True)
-        size_of = size[first]
+        size_of, common_of = size[first], common[first]
         for begin, end in zip(bounds, bounds[1:]):
             if (root[begin:end] == root[begin]).all():
                 continue
-            for row in range(begin, end - 1, 256):
-                i, j = np.meshgrid(np.arange(row, min(row + 256, end)), np.arange(row, end), indexing="ij")
-                small, large = np.minimum(size[i], size[j]), np.maximum(size[i], size[j])
-                fit = (i < j) & (root[i] != root[j]) & (100 * small >= percent * large)
-                found.append((number[i[fit]], number[j[fit]]))
-                held += len(found[-1][0])
-                if held > 2_000_000:
-                    yield summed()
-                    found, held = [], 0
+            for row in range(begin, end - 1, _TILE):
+                i = np.arange(row, min(row + _TILE, end))[:, None]
+                # Sizes ascend, so the partners that are not too large lie together.
+                reach = begin + int(np.searchsorted(size[begin:end], size[i[-1, 0]] * 100 // percent, "right"))
+                for column in range(row, reach, _TILE):
+                    j = np.arange(column, min(column + _TILE, reach))
+                    fit = (i < j) & (root[i] != root[j]) & (100 * size[i] >= percent * size[j])
+                    if frequent[begin]:
+                        fit &= np.minimum(later[i], later[j]) + 1 >= _needed(size[i], size[j], percent)
+                    rows, columns = np.nonzero(fit)
+                    found.append((number[row + rows], number[column + columns]))
+                    held += len(rows)
+                    if held > 2_000_000:
+                        yield summed()
+                        found, held = [], 0
         if held:
             yield summed()
 
@@ -191,10 +228,14 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         F.coalesce("text", F.lit("")).alias("text"),
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"),
     )
-    prints = stored(_prints(texts, width, percent, _frequent(texts, width)))
+    prints = stored(_prints(texts, width, percent))
     names = stored(prints.where("name IS NOT NULL").groupBy("name").agg(F.min("key").alias("key")))
-    entries = prints.where("firsts IS NOT NULL").select(F.explode("firsts").alias("shingle"), "name", F.col("n_shingles").alias("size"))
-    entries = stored(entries.repartition("shingle").mapInArrow(_shared, "shingle long, name long, size long"))
+    entries = prints.where("firsts IS NOT NULL").select(
+        F.posexplode("firsts").alias("place", "shingle"), "name", F.col("n_shingles").cast("int").alias("size"), "common"
+    )
+    entries = entries.select("shingle", "name", "size", "common", (F.col("size") - F.col("place") - 1).alias("later"))
+    entries = entries.repartition("shingle")
+    entries = stored(entries.mapInArrow(_shared, "shingle long, name long, size int, common int, later int"))
 
     chosen = [F.min_by("name", F.xxhash64("name", F.lit(k))) for k in range(_HUBS)]
     hubs = entries.groupBy("shingle").agg(F.array(*chosen).alias("hubs"), F.count("*").alias("n"))
@@ -204,16 +245,8 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     classes = components(linked).withColumnRenamed("node", "name")
 
     blocks = entries.join(classes, "name", "left").withColumn("root", F.coalesce("root", "name"))
-    products = blocks.repartition("shingle").mapInArrow(
-        _products(percent), "a long, b long, size_a long, size_b long, overlap long"
-    )
-    need = F.ceil(F.lit(percent) * (F.col("size_a") + F.col("size_b")) / (100 + percent))
-    rest = lambda size: F.col(size) - (F.col(size) - F.ceil(F.col(size) * percent / 100) + 1)
-    possible = (
-        products.groupBy("a", "b", "size_a", "size_b")
-        .agg(F.sum("overlap").alias("overlap"))
-        .where(F.col("overlap") + F.greatest(rest("size_a"), rest("size_b")) >= need)
-    )
+    products = blocks.repartition("shingle").mapInArrow(_products(percent), "a long, b long, needed long, overlap long")
+    possible = products.groupBy("a", "b", "needed").agg(F.sum("overlap").alias("overlap")).where("overlap >= needed")
     linked = linked.unionByName(_verified(stored(possible), names, texts, width, percent))
     classes = stored(components(linked).withColumnRenamed("node", "name"))
 
