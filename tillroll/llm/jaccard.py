@@ -11,6 +11,9 @@ own transpose. It is computed in blocks, and only where a link is possible:
   whose sum cannot reach the needed overlap any more, given both sizes, are discarded.
 * A pair whose earliest shared shingle is a frequent one has no more in common than what follows
   in both sets. Where that is too little, the frequent shingle does not form the pair at all.
+* Every set has a bit string that holds, for each remainder of the hashes, whether their number
+  is odd. Two sets differ in at least as many shingles as their strings differ in bits, so pairs
+  that differ in too many are discarded as well.
 * For the others the full sets are compared.
 
 Only the classes of linked documents are wanted. Large groups are therefore first linked to
@@ -39,6 +42,8 @@ _HUBS = 4
 _FREQUENT = 500_000
 #: Rows and columns of the matrix that are multiplied at a time.
 _TILE = 1024
+#: Length of the bit strings.
+_BITS = 512
 
 
 def _first(size, percent: int):
@@ -82,16 +87,19 @@ def _prints(texts: DataFrame, width: int, percent: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            sizes, names, common, firsts = [], [], [], []
+            sizes, names, common, bits, firsts = [], [], [], [], []
             for own in shingles(batch.column("text"), width):
                 name = int(np.bitwise_xor.reduce(own * (own | np.uint64(1))) >> np.uint64(1)) if len(own) else None
                 sizes.append(len(own))
                 names.append(name)
                 common.append(0)
+                bits.append(None)
                 if name is None or name in seen:
                     firsts.append(None)
                     continue
                 seen.add(name)
+                remainders = (own % np.uint64(_BITS)).astype(np.int64)
+                bits[-1] = np.packbits(np.bincount(remainders, minlength=_BITS) % 2 == 1).tobytes()
                 if len(frequent):
                     place = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
                     ranks = np.where(frequent[place] == own, rank[place], 0)
@@ -105,13 +113,14 @@ def _prints(texts: DataFrame, width: int, percent: int) -> DataFrame:
                     pa.array(sizes, pa.int64()),
                     pa.array(names, pa.int64()),
                     pa.array(common, pa.int32()),
+                    pa.array(bits, pa.binary()),
                     pa.array(firsts, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "key", "n_shingles", "name", "common", "firsts"],
+                names=["doc_id", "key", "n_shingles", "name", "common", "bits", "firsts"],
             )
 
     return texts.mapInArrow(
-        read, "doc_id long, key long, n_shingles long, name long, common int, firsts array<long>"
+        read, "doc_id long, key long, n_shingles long, name long, common int, bits binary, firsts array<long>"
     )
 
 
@@ -151,6 +160,7 @@ def _products(percent: int):
         columns = (table.column(c).to_numpy().astype(np.int64) for c in ("shingle", "name", "size", "common", "later", "root"))
         shingle, name, size, common, later, root = columns
         order = np.lexsort((name, size, shingle))
+        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(order), -1)[order]
         shingle, name, size, common, later, root = (x[order] for x in (shingle, name, size, common, later, root))
         frequent = size - later > _first(size, percent) - common
         bounds = np.flatnonzero(np.diff(shingle, prepend=shingle[0] - 1, append=shingle[-1] + 1))
@@ -167,14 +177,14 @@ def _products(percent: int):
             # Behind the first shingles lie at most so many, and frequent ones may have been left out.
             size_a, size_b, left_out = size_of[a], size_of[b], np.minimum(common_of[a], common_of[b])
             behind = np.maximum(size_a - _first(size_a, percent), size_b - _first(size_b, percent))
-            needed = _needed(size_a, size_b, percent) - behind - left_out
-            return pa.RecordBatch.from_arrays(
-                [pa.array(name_of[a]), pa.array(name_of[b]), pa.array(needed), pa.array(counts)],
-                names=["a", "b", "needed", "overlap"],
-            )
+            needed = _needed(size_a, size_b, percent)
+            differ = np.bitwise_count(bits_of[a] ^ bits_of[b]).sum(axis=1, dtype=np.int64)
+            near = differ <= size_a + size_b - 2 * needed
+            columns = name_of[a], name_of[b], needed - behind - left_out, counts
+            return pa.RecordBatch.from_arrays([pa.array(x[near]) for x in columns], names=["a", "b", "needed", "overlap"])
 
         name_of, first, number = np.unique(name, return_index=True, return_inverse=True)
-        size_of, common_of = size[first], common[first]
+        size_of, common_of, bits_of = size[first], common[first], bits[first]
         for begin, end in zip(bounds, bounds[1:]):
             if (root[begin:end] == root[begin]).all():
                 continue
@@ -190,7 +200,7 @@ def _products(percent: int):
                     rows, columns = np.nonzero(fit)
                     found.append((number[row + rows], number[column + columns]))
                     held += len(rows)
-                    if held > 2_000_000:
+                    if held > 500_000:
                         yield summed()
                         found, held = [], 0
         if held:
@@ -210,7 +220,7 @@ def _verified(pairs: DataFrame, names: DataFrame, texts: DataFrame, width: int,
                 linked.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(names, "name")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(names.select("name", "key"), "name")
     wanted = stored(texts.select("key", "text").join(wanted, "key").groupBy("name").agg(F.first("text").alias("text")))
     side = lambda c: wanted.select(F.col("name").alias(c), F.col("text").alias(f"text_{c}"))
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
@@ -229,7 +239,8 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"),
     )
     prints = stored(_prints(texts, width, percent))
-    names = stored(prints.where("name IS NOT NULL").groupBy("name").agg(F.min("key").alias("key")))
+    names = prints.where("name IS NOT NULL").groupBy("name")
+    names = stored(names.agg(F.min("key").alias("key"), F.max("bits").alias("bits")))
     entries = prints.where("firsts IS NOT NULL").select(
         F.posexplode("firsts").alias("place", "shingle"), "name", F.col("n_shingles").cast("int").alias("size"), "common"
     )
@@ -244,7 +255,7 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     linked = stored(_verified(stored(starred), names, texts, width, percent))
     classes = components(linked).withColumnRenamed("node", "name")
 
-    blocks = entries.join(classes, "name", "left").withColumn("root", F.coalesce("root", "name"))
+    blocks = entries.join(names.select("name", "bits"), "name").join(classes, "name", "left").withColumn("root", F.coalesce("root", "name"))
     products = blocks.repartition("shingle").mapInArrow(_products(percent), "a long, b long, needed long, overlap long")
     possible = products.groupBy("a", "b", "needed").agg(F.sum("overlap").alias("overlap")).where("overlap >= needed")
     linked = linked.unionByName(_verified(stored(possible), names, texts, width, percent))
