@@ -4,7 +4,7 @@ import datetime as dt
 import math
 from decimal import Decimal
 
-from tillroll import store
+from tillroll import operations, store
 from tillroll.customers.segments import label_segments, rfm, segment_thresholds
 from tillroll.plans.graph import ModelGraph
 from tillroll.staging import stage
@@ -60,3 +60,22 @@ def test_approximate_thresholds_are_within_one_percent_of_rank(spark, sf001):
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
     labelled = label_segments(r, *approx)
     assert labelled.count() == r.count()
+
+
+def test_receipts_fill_the_lines_of_a_product_once(spark):
+    items = spark.createDataFrame(
+        [("1", "o", "p", 5, 10), ("2", "o", "p", 4, 10), ("3", "o", "q", 2, 10), ("4", "o", "r", 1, 10)],
+        "purchase_order_item_id string, purchase_order_id string, product_id string, quantity_ordered long, unit_cost_cents long",
+    )
+    day = dt.datetime(2024, 1, 1)
+    orders = spark.createDataFrame(
+        [("o", "s", "w", "sent", day, day)],
+        "purchase_order_id string, supplier_id string, warehouse_id string, status string, ordered_at timestamp_ntz, expected_at timestamp_ntz",
+    )
+    receipts = spark.createDataFrame(
+        [("o", "p", 3, "good", day), ("o", "p", 4, "damaged", day), ("o", "q", 3, "good", day)],
+        "purchase_order_id string, product_id string, quantity_received long, condition string, received_at timestamp_ntz",
+    )
+    rows = operations.fct_purchase_order_item(items, orders, receipts).collect()
+    got = {r.purchase_order_item_id: (r.quantity_received, r.quantity_outstanding, r.non_good_receipts) for r in rows}
+    assert got == {"1": (5, 0, 1), "2": (2, 2, 0), "3": (3, -1, 0), "4": (0, 1, 0)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import elapsed, rate
@@ -33,7 +33,11 @@ def fct_inventory_position(levels: DataFrame, reservations: DataFrame) -> DataFr
 
 
 def fct_purchase_order_item(po_items: DataFrame, purchase_orders: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Per purchase order line: ordered value, received, outstanding, bad receipts, fill rate, receipt timing."""
+    """Per purchase order line: ordered value, received, outstanding, bad receipts, fill rate, receipt timing.
+
+    Where an order lists a product on several lines, its receipts fill them in the order of their
+    ids and the last line takes any surplus; bad receipts count on the first line.
+    """
     rec = receipts.groupBy("purchase_order_id", "product_id").agg(
         F.sum("quantity_received").alias("quantity_received"),
         F.count_if(F.col("condition") != "good").alias("non_good_receipts"),
@@ -41,7 +45,15 @@ def fct_purchase_order_item(po_items: DataFrame, purchase_orders: DataFrame, rec
     )
     po = purchase_orders.select("purchase_order_id", "supplier_id", "warehouse_id", F.col("status").alias("po_status"), "ordered_at", "expected_at")
     j = po_items.join(po, "purchase_order_id", "left").join(rec, ["purchase_order_id", "product_id"], "left")
-    received = F.coalesce("quantity_received", F.lit(0))
+    lines = Window.partitionBy("purchase_order_id", "product_id").orderBy("purchase_order_item_id")
+    before = F.coalesce(F.sum("quantity_ordered").over(lines.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    left = F.greatest(F.coalesce("quantity_received", F.lit(0)) - before, F.lit(0))
+    is_last = F.lead(F.lit(True)).over(lines).isNull()
+    j = j.withColumns({
+        "quantity_received": F.when(is_last, left).otherwise(F.least(left, F.coalesce("quantity_ordered", F.lit(0)))),
+        "non_good_receipts": F.when(F.row_number().over(lines) == 1, F.col("non_good_receipts")),
+    })
+    received = F.col("quantity_received")
     return j.select(
         "purchase_order_item_id", "purchase_order_id", "product_id", "supplier_id", "warehouse_id", "po_status",
         "quantity_ordered", "unit_cost_cents", (F.col("quantity_ordered") * F.col("unit_cost_cents")).alias("ordered_value_cents"),
