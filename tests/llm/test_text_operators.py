@@ -54,6 +54,17 @@ def test_mix_meets_targets_and_agrees_between_runs(documents):
         assert max(r.copies for r in own) <= 3
 
 
+@pytest.mark.parametrize("weights", [(1.0, 1.0), (1.0, 4.0), (4.0, 1.0)])
+def test_mix_meets_targets_beside_a_very_long_document(documents, weights):
+    """Source a has one document of half its other words; its place in the order depends on the seed."""
+    rng = random.Random(10)
+    rows = [(k, prose(rng, 20), "a") for k in range(200)] + [(900, prose(rng, 2000), "a")]
+    docs = documents(rows + [(1000 + k, prose(rng, 20), "b") for k in range(100)])
+    for seed in range(4):
+        own = [r for r in mixing.mix(docs, weights=weights, seed=seed).collect() if r.source == "a"]
+        assert sum(r.size * r.copies for r in own) == pytest.approx(own[0].target, rel=0.01)
+
+
 def test_targets_share_the_excess_by_weight(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), ("c", 90), (None, 100)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes, (1.0, 2.0, 3.0), 3).collect()}

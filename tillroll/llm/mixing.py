@@ -5,11 +5,14 @@ Every source gets a target number of words: its share of the total by weight, at
 A document's expected number of copies is its source's target over its source's words,
 times an optional preference. The whole part of that number is taken for certain. The
 rest is an inclusion probability p: with a random number u, documents are ranked by
-their odds ratio (u / (1 - u)) / (p / (1 - p)), and the first ones are taken until the
-target is met, which gives a sample of fixed size with unequal probabilities.
-
-The sample is described by one row per source: a cut in that order, so a document's
-copies follow from the document and its source's row alone. Texts are never shuffled.
+their odds ratio (u / (1 - u)) / (p / (1 - p)), and taken in that order as long as they
+fit the target, which gives a sample of fixed size with unequal probabilities. A document
+that is too long for what is left is passed over; one without which the target could no
+longer be reached is taken ahead of its turn.
+
+The sample is described by one row per source: a short list of cuts in that order, so a
+document's copies follow from the document and its source's row alone. Texts are never
+shuffled.
 """
 
 from __future__ import annotations
@@ -88,93 +91,128 @@ def _join_sources(docs: DataFrame, sources: DataFrame) -> DataFrame:
     return docs.join(named, docs["source"].eqNullSafe(named["_source"])).drop("_source")
 
 
-def plan_mix(
-    docs: DataFrame,
-    weights: tuple[float, ...] = (1.0, 2.0, 3.0),
-    max_repeats: int = 3,
-    preference: Column | None = None,
-    seed: int = 0,
-    fillers: int = 3,
-) -> DataFrame:
-    """One row per source: source, source_size, target, and the sample's cut in the Pareto order.
+def _is_taken(cut: Column) -> Column:
+    """Whether a cut takes a document: it stands before the cut's end, or is too long to be left out."""
+    size = F.col("size")
+    within = (F.col("_place") > cut["after"]) & (size <= cut["most"])
+    return within & ((F.col("_place") <= cut["upto"]) | (size > cut["least"]))
+
 
-    The documents up to the cut stay below the target; ``fillers`` further documents, each
-    the one that leaves the smallest gap, bring the sample near it. ``preference`` is a positive factor
-    on a document's expected copies. Two documents with the same id and text share one fate.
+def _with_next_cut(placed: DataFrame, sources: DataFrame) -> DataFrame:
+    """``sources`` with one more cut each, up to the first document that does not fit the open words.
+
+    Only documents after the last such one, and not longer than ``most``, are undecided.
+    ``again`` tells whether further ones may fit.
     """
-    rows = stored(_sized(docs, preference, seed).drop("_row"))
-    sizes = rows.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("_preference")).alias("preferred_size")
+    left = _join_sources(placed, sources.select("source", "open", "after", "most")).where("_place > after AND size <= most")
+    by_size = left.groupBy("source", "open", "most", "size").agg(F.sum("size").alias("words"))
+    spare = by_size.groupBy("source").agg((F.sum("words") - F.first("open")).alias("spare"))
+    # Without a document longer than the spare words, the others cannot reach the target.
+    needed = F.coalesce(F.sum(F.when(F.col("size") > F.col("spare"), F.col("words"))), F.lit(0))
+    rooms = (
+        _join_sources(by_size, spare)
+        .groupBy("source", "open", "most", "spare")
+        .agg(needed.alias("needed"))
+        .withColumn("least", F.when(F.col("needed") <= F.col("open"), F.col("spare")).otherwise(F.col("most")))
+        .withColumn("room", F.col("open") - F.when(F.col("needed") <= F.col("open"), F.col("needed")).otherwise(F.lit(0)))
+        .select("source", "least", "room")
     )
-    targets = source_targets(sizes.select("source", "source_size"), weights, max_repeats)
-    sources = stored(_join_sources(sizes, targets.drop("source_size")))
+    waiting = _join_sources(left.select("source", "size", "_place"), rooms).where("size <= least")
 
-    ranked = _with_odds(_join_sources(rows, sources), max_repeats)
-    certain = ranked.groupBy("source").agg((F.first("target") - F.sum(F.col("_whole") * F.col("size"))).alias("open"))
-    sources = stored(_join_sources(sources, certain))
-    open_rows = _with_odds(_join_sources(rows, sources), max_repeats).where("_place IS NOT NULL")
-
-    # The cut: first the slice of the order in which the target is met, then the place inside it.
-    slices = open_rows.groupBy("source", "open", F.floor(F.col("_place") / _BIN).alias("slice")).agg(
+    # First the slice of the order in which the room is used up, then the place inside it.
+    slices = waiting.groupBy("source", "room", F.floor(F.col("_place") / _BIN).alias("slice")).agg(
         F.sum("size").alias("words")
     )
     running = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
     met = (
         slices.withColumn("reached", F.sum("words").over(running))
-        .where("reached > open")
+        .where("reached > room")
         .groupBy("source")
         .agg(F.min(F.struct("slice", (F.col("reached") - F.col("words")).alias("before"))).alias("at"))
         .select("source", "at.*")
     )
-    inside = (
-        _join_sources(open_rows, met)
+    along = Window.partitionBy("source").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    ends = (
+        _join_sources(waiting, met)
         .where(F.floor(F.col("_place") / _BIN) == F.col("slice"))
-        .groupBy("source", "open", "before", "_place")
+        .groupBy("source", "room", "before", "_place")
         .agg(F.sum("size").alias("words"))
+        .withColumn("reached", F.col("before") + F.sum("words").over(along))
+        .where("reached > room")
+        .groupBy("source")
+        .agg(F.min(F.struct("_place", (F.col("reached") - F.col("words")).alias("filled"))).alias("end"))
     )
-    along = Window.partitionBy("source").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    cuts = (
-        inside.withColumn("reached", F.col("before") + F.sum("words").over(along))
+    named = lambda df: df.withColumnRenamed("source", "_source")
+    found = rooms.join(named(ends), F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    # Without an end all undecided documents fit.
+    cut = F.struct("after", F.coalesce(F.col("end._place") - 1, F.lit(_SCALE)).alias("upto"), "least", "most")
+    open_words = F.when(F.col("end").isNotNull(), F.col("room") - F.col("end.filled")).otherwise(F.col("room"))
+    return (
+        sources.join(named(found), F.col("source").eqNullSafe(F.col("_source")), "left")
+        .withColumn("cuts", F.when(F.col("room").isNull(), F.col("cuts")).otherwise(F.array_append("cuts", cut)))
+        .withColumn("open", F.when(F.col("room").isNull(), F.col("open")).otherwise(open_words))
+        .withColumn("after", F.coalesce("end._place", F.lit(_SCALE)))
+        .withColumn("most", F.least("open", "least", "most"))
+        .withColumn("again", F.col("end").isNotNull() & (F.col("most") >= 1))
+        .drop("_source", "least", "room", "end")
+    )
+
+
+def _with_closest(placed: DataFrame, sources: DataFrame) -> DataFrame:
+    """``sources`` with a last cut for the one document that, though too long, brings the sample nearer its target."""
+    closest = (
+        _join_sources(placed, sources.select("source", "open", "cuts"))
+        .where((F.col("size") < 2 * F.col("open")) & ~F.exists("cuts", _is_taken))
+        .groupBy("source", "open", "_place")
+        .agg(F.sum("size").alias("words"), F.max("size").cast("double").alias("size"))
+        .where("words > 0 AND words < 2 * open")
         .groupBy("source")
-        .agg(
-            F.max(F.when(F.col("reached") <= F.col("open"), F.struct("_place", "reached"))).alias("last"),
-            (F.min("_place") - 1).alias("none"),
-            F.first("before").alias("before"),
-        )
-        .select(
-            "source",
-            F.coalesce("last._place", "none").alias("cut"),
-            F.coalesce("last.reached", "before").alias("filled"),
-        )
+        .agg(F.min(F.struct(F.abs(F.col("open") - F.col("words")).alias("off"), "_place", "size")).alias("next"))
+        .withColumnRenamed("source", "_source")
+    )
+    place, size = F.col("next._place"), F.col("next.size")
+    cut = F.struct((place - 1).alias("after"), place.alias("upto"), size.alias("least"), size.alias("most"))
+    return (
+        sources.join(closest, F.col("source").eqNullSafe(F.col("_source")), "left")
+        .withColumn("cuts", F.when(F.col("next").isNull(), F.col("cuts")).otherwise(F.array_append("cuts", cut)))
+        .drop("_source", "next")
+    )
+
+
+def plan_mix(
+    docs: DataFrame,
+    weights: tuple[float, ...] = (1.0, 2.0, 3.0),
+    max_repeats: int = 3,
+    preference: Column | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """One row per source: source, source_size, target, and the sample's cuts in the Pareto order.
+
+    Documents are taken in that order until no other fits the target; then one more, if that
+    leaves a smaller gap. ``preference`` is a positive factor on a document's expected copies.
+    Two documents with the same id and text share one fate.
+    """
+    rows = stored(_sized(docs, preference, seed).drop("_row"))
+    sizes = rows.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("_preference")).alias("preferred_size")
     )
-    named = cuts.withColumnRenamed("source", "_source")
-    sources = stored(
-        sources.join(named, sources["source"].eqNullSafe(named["_source"]), "left")
-        .drop("_source")
-        # Without a cut the whole source fits its target.
-        .withColumn("gap", F.when(F.col("cut").isNotNull(), F.col("open") - F.col("filled")).otherwise(F.lit(0.0)))
-        .withColumn("cut", F.coalesce("cut", F.lit(_SCALE)))
-        .withColumn("extra", F.array().cast("array<bigint>"))
-        .drop("open", "filled")
+    targets = source_targets(sizes.select("source", "source_size"), weights, max_repeats)
+    sources = stored(_join_sources(sizes, targets.drop("source_size")))
+
+    ranked = stored(_with_odds(_join_sources(rows, sources), max_repeats).select("source", "size", "target", "_whole", "_place"))
+    certain = ranked.groupBy("source").agg((F.first("target") - F.sum(F.col("_whole") * F.col("size"))).alias("open"))
+    placed = ranked.where("_place IS NOT NULL").select("source", "size", "_place")
+    sources = (
+        _join_sources(sources, certain)
+        .withColumn("after", F.lit(-1).cast("long"))
+        .withColumn("most", F.lit(float("inf")))
+        .withColumn("cuts", F.array().cast("array<struct<after: bigint, upto: bigint, least: double, most: double>>"))
     )
-    for _ in range(fillers):
-        fitting = (
-            _with_odds(_join_sources(rows, sources), max_repeats)
-            .where("_place > cut AND size > 0 AND size < 2 * gap AND NOT array_contains(extra, _place)")
-            .groupBy("source", "_place")
-            .agg(F.sum("size").alias("words"), F.first("gap").alias("room"))
-            .where("words < 2 * room")
-            .groupBy("source")
-            .agg(F.min(F.struct(F.abs(F.col("room") - F.col("words")).alias("left"), "words", "_place")).alias("next"))
-            .withColumnRenamed("source", "_source")
-        )
-        sources = stored(
-            sources.join(fitting, sources["source"].eqNullSafe(fitting["_source"]), "left")
-            .withColumn("gap", F.col("gap") - F.coalesce("next.words", F.lit(0)))
-            .withColumn("extra", F.when(F.col("next").isNull(), F.col("extra")).otherwise(F.array_append("extra", F.col("next._place"))))
-            .drop("_source", "next")
-        )
-    return sources.drop("gap")
+    again = True
+    while again:
+        sources = stored(_with_next_cut(placed, sources.drop("again")))
+        again = not sources.where("again").isEmpty()
+    return stored(_with_closest(placed, sources)).drop("open", "after", "most", "again")
 
 
 def mix(
@@ -194,7 +232,7 @@ def mix(
     docs = docs.drop(*added)
     plan = plan_mix(docs, weights, max_repeats, preference, seed)
     placed = _with_odds(_join_sources(_sized(docs, preference, seed), plan), max_repeats)
-    more = (F.col("_place") <= F.col("cut")) | F.array_contains("extra", F.col("_place"))
+    more = F.exists("cuts", _is_taken)
     return placed.withColumn("copies", F.col("_whole") + F.coalesce(more.cast("int"), F.lit(0))).select(
         "_row.*", *added
     )
