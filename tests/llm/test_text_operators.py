@@ -240,6 +240,20 @@ def test_fingerprints_follow_shared_text(documents):
     assert 0.3 < got[1, 2] < 0.7 and got[1, 3] < 0.1
 
 
+def likeness(docs):
+    """The likeness of documents 1 and 2."""
+    printed = syncmers.with_fingerprint(docs, "text", "print").select("doc_id", "print")
+    pair = printed.where("doc_id = 1").crossJoin(printed.where("doc_id = 2").select(F.col("print").alias("other")))
+    return syncmers.with_likeness(pair, "print", "other", "near").first().near
+
+
+def test_inserted_paragraphs_leave_texts_alike(documents):
+    rng = random.Random(12)
+    parts = [prose(rng, 700) for _ in range(3)]
+    longer = f"{parts[0]} {prose(rng, 100)} {parts[1]} {prose(rng, 150)} {parts[2]}"
+    assert likeness(documents([(1, " ".join(parts), "s"), (2, longer, "s")])) > 0.8
+
+
 # Secrets
 
 

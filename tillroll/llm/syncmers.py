@@ -5,7 +5,8 @@ with the smallest hash is sought; the run is an anchor if that word is its first
 Whether a run is an anchor depends on the run alone, so text shared by two documents gives
 the same anchors in both, wherever it stands. A fingerprint keeps the anchors with the
 smallest hashes over the whole text, with their places, and two fingerprints are compared
-by the anchors that they share at a matching offset.
+by the anchors that they share at matching offsets. Text that was put in or taken out moves
+what follows, so there may be several such offsets.
 """
 
 from __future__ import annotations
@@ -83,8 +84,9 @@ def written(fingerprint: Column) -> Column:
 def with_likeness(pairs: DataFrame, one: str, other: str, name: str) -> DataFrame:
     """Adds the likeness, 0 to 1, of two fingerprint columns: the share of their anchors that match in place.
 
-    Both are compared up to the smaller of their largest hashes, where each is complete. Two
-    empty fingerprints are alike.
+    An anchor matches if it moved about as far as another shared one, or as the usual one. Both
+    are compared up to the smaller of their largest hashes, where each is complete. Two empty
+    fingerprints are alike.
     """
     end = lambda f: F.when(F.size(f) == ANCHORS, F.element_at(f, -1)).otherwise(F.lit((1 << 63) - 1))
     limit = _value(F.least(end(one), end(other)))
@@ -93,7 +95,9 @@ def with_likeness(pairs: DataFrame, one: str, other: str, name: str) -> DataFram
     shared = F.filter(F.sequence(F.lit(1), F.size(both)), lambda i: _value(F.get(both, i)) == _value(F.get(both, i - 1)))
     offsets = F.sort_array(F.transform(shared, lambda i: F.get(both, i) - F.get(both, i - 1)))
     usual = F.get("_offsets", F.floor(F.size("_offsets") / 2).cast("int"))
-    matching = F.size(F.filter("_offsets", lambda o: F.abs(o - F.col("_usual")) <= _DRIFT))
+    near = lambda o, other: F.coalesce(F.abs(o - other) <= _DRIFT, F.lit(False))
+    beside = lambda o, i: near(o, F.get("_offsets", i - 1)) | near(o, F.get("_offsets", i + 1))
+    matching = F.size(F.filter("_offsets", lambda o, i: near(o, F.col("_usual")) | beside(o, i)))
     return (
         pairs.withColumn("_limit", limit)
         .withColumn("_both", F.sort_array(F.concat(upto(one), upto(other))))
