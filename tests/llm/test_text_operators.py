@@ -254,6 +254,14 @@ def test_inserted_paragraphs_leave_texts_alike(documents):
     assert likeness(documents([(1, " ".join(parts), "s"), (2, longer, "s")])) > 0.8
 
 
+def test_texts_without_blanks_are_alike_after_edits(documents):
+    rng = random.Random(13)
+    # Random characters made up for the test.
+    head, tail = ("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(600)) for _ in range(2))
+    assert likeness(documents([(1, head + tail, "s"), (2, "一" + head + tail, "s")])) > 0.9
+    assert 0.3 < likeness(documents([(1, head + tail, "s"), (2, f"{head} {prose(rng, 600)}", "s")])) < 0.8
+
+
 # Secrets
 
 

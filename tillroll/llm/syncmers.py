@@ -18,6 +18,8 @@ from tillroll.llm.text import words
 
 #: Words in a run.
 RUN = 3
+#: Longer words are taken as text that is written without blanks.
+_UNBROKEN = 20
 #: Anchors in a fingerprint.
 ANCHORS = 64
 #: An anchor is a hash above, and the word at which it stands in the lowest bits.
@@ -27,9 +29,12 @@ _DRIFT = 64
 
 
 def letters(text: Column) -> Column:
-    """Hashes of the words of ``text``; texts that hardly use blanks are cut into short pieces first."""
-    cut = F.regexp_replace(text, r"([^\s]{4})", "$1 ")
-    found = F.when(F.char_length(text) > 40 * (F.size(F.split(text, " ")) + 1), words(cut)).otherwise(words(text))
+    """Hashes of the words of ``text``; a long unbroken word gives the four characters at each of its places."""
+    unbroken = lambda word: F.char_length(word) > _UNBROKEN
+    pieces = lambda word: F.regexp_replace(word, r"(?s)(.)(?=(.{3}))", "$1$2 ")
+    cut = F.array_join(F.transform(words(text), lambda w: F.when(unbroken(w), pieces(w)).otherwise(w)), " ")
+    # Most texts have no such word and need not be put together again.
+    found = F.when(F.regexp_like(text, F.lit(rf"[^\x20\x09-\x0D]{{{_UNBROKEN + 1}}}")), words(cut)).otherwise(words(text))
     return F.transform(found, lambda word: F.xxhash64(word))
 
 
