@@ -285,6 +285,16 @@ def test_secret_spans_match_plain_patterns(documents):
             assert not any(s.kind == "random" for s in r.secrets)
 
 
+def test_random_keys_need_no_digit(documents):
+    rng = random.Random(14)
+    # Keys made up for the test.
+    keys = ["".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz") for _ in range(40)) for _ in range(20)]
+    plain = ["internationalisation-and-localisation", "-" * 40, "some/folder/with/other/folders/inside", "1234" * 10]
+    rows = [(k, f"see {key} there", "s") for k, key in enumerate(keys + plain)]
+    found = {r.doc_id for r in secrets.scan(documents(rows)).collect() if any(s.kind == "random" for s in r.secrets)}
+    assert len(found & set(range(20))) >= 18 and not found - set(range(20))
+
+
 # Toxicity
 
 

@@ -1,8 +1,7 @@
 """Find secrets in documents: known forms, and strings that pass for random.
 
-Known forms are matched by pattern. Beyond those, long strings that mix letters and digits
-are tested for randomness under the encoding they seem to use (hexadecimal, base 32 or base
-64): are its symbols equally frequent (chi-squared), do values above and below the middle
+Known forms are matched by pattern. Beyond those, all long strings are tested for randomness
+under the encoding they seem to use (decimal, hexadecimal, base 32 or base 64): are its symbols equally frequent (chi-squared), do values above and below the middle
 alternate as chance has it (runs), and is each value independent of the one before (serial
 correlation)? The three p-values are combined by Fisher's method.
 
@@ -33,6 +32,7 @@ FORMS = (
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 #: Pattern of each encoding and its symbols in order of value; the first that fits is inferred.
 ENCODINGS = (
+    (r"^[0-9]+$", "0123456789"),
     (r"^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
     (r"^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     (r"^.+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
@@ -147,13 +147,12 @@ def scan(docs: DataFrame, rate: float = 0.05) -> DataFrame:
         return F.transform(found, at)
 
     known = F.concat(*[spans(matches(text, pattern, group, least), name) for name, pattern, group, least in FORMS])
-    mixed = lambda s: F.regexp_like(s["found"], F.lit("[0-9]")) & F.regexp_like(s["found"], F.lit("[A-Za-z]"))
     read = stored(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.sort_array(known).alias("known"),
-            F.filter(matches(text, CANDIDATE), mixed).alias("strings"),
+            matches(text, CANDIDATE).alias("strings"),
         )
     )
     strings = read.select("row", F.explode("strings").alias("s")).select("row", "s.*")
