@@ -80,6 +80,18 @@ def test_mix_prefers_documents(documents):
     assert taken(lambda i: i < 500) > 2 * taken(lambda i: i >= 500)
 
 
+def test_mixed_sources_prefer_varied_texts(spark, tmp_path):
+    from tillroll.llm.jobs import mixed_sources
+
+    varied, dull = " ".join(f"{w}{k}" for k, w in enumerate(WORDS)), " ".join(["alpha"] * len(WORDS))
+    rows = [(k, (varied, dull)[k % 2], "ab"[k // 1000]) for k in range(2000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = [r for r in mixed_sources(spark, str(tmp_path)).collect() if r.source == "a"]
+    taken = [sum(r.copies for r in got if r.doc_id % 2 == k) for k in range(2)]
+    assert taken[0] > 1.2 * taken[1]
+    assert sum(r.taken for r in got) == pytest.approx(got[0].target, rel=0.01)
+
+
 # Packing
 
 

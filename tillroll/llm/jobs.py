@@ -11,7 +11,8 @@ from tillroll.llm.tables import read_table
 
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighing 1, 2, 3 in turn, takes of every document."""
-    docs = mixing.mix(read_table(spark, base_dir, "documents"), weights=(1.0, 2.0, 3.0), max_repeats=3)
+    docs = read_table(spark, base_dir, "documents")
+    docs = mixing.mix(docs, weights=(1.0, 2.0, 3.0), max_repeats=3, preference=mixing.variety(F.col("text")))
     return docs.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
     )

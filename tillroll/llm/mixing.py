@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import stored
-from tillroll.llm.text import word_count
+from tillroll.llm.text import word_count, words
 
 _SCALE = 1 << 52
 _BIN = 1 << 40
@@ -33,6 +33,16 @@ def _uniform(seed: int) -> Column:
     return (bits + 0.5) / F.lit(float(_SCALE))
 
 
+def variety(text: Column) -> Column:
+    """A preference for texts that repeat few of their words, from 1 to 1.4.
+
+    The highest is less than one and a half times the lowest, so that even a source taken
+    almost ``max_repeats`` = 3 times reaches its target.
+    """
+    found = words(text)
+    return 1 + 0.4 * F.size(F.array_distinct(found)) / F.greatest(F.size(found), F.lit(1))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_repeats: float) -> DataFrame:
     """Target words of each source from rows (source, source_size).
 
