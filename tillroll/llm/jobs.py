@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, jaccard, licences, mixing, packing, secrets, toxicity
+from tillroll.llm import decontamination, exact_dedup, jaccard, licences, mixing, packing, resampling, secrets, toxicity
 from tillroll.llm.tables import read_table
 
 
@@ -73,3 +73,23 @@ def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's class of near duplicates: five-word shingles, three quarters of them shared."""
     found = jaccard.similar_classes(read_table(spark, base_dir, "documents"), width=5, percent=75)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document, how many of its words stand in ten-word passages of the benchmark, and of which items."""
+    found = decontamination.passages(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), width=10)
+    return found.select(
+        "document.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's words, and the tenth of all longer documents drawn by it."""
+    docs, benchmark = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark")
+    found = resampling.resample(docs, benchmark, percent=10, least_words=20, longest=1, buckets=10_000, seed=2024)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")

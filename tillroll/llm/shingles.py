@@ -13,14 +13,14 @@ _LOWER = np.arange(256, dtype=np.uint64) + 1
 _LOWER[65:91] += 32
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over the whole number."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, size: int) -> np.ndarray:
+def powers(base: int, size: int) -> np.ndarray:
     steps = np.full(size, base, np.uint64)
     steps[0] = 1
     return np.cumprod(steps, dtype=np.uint64)
@@ -39,21 +39,21 @@ def _chunk_shingles(raw: np.ndarray, ends: np.ndarray, width: int) -> Iterator[n
     words = ~blank[starts] if len(raw) else np.zeros(0, bool)
     starts, stops = starts[words], stops[words]
     # A polynomial over the bytes, read off at both ends of a word and shifted to where it starts.
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_LOWER[raw] * _powers(_BASE, max(1, len(raw)))[: len(raw)], dtype=np.uint64)])
-    shift = _powers(pow(_BASE, -1, 1 << 64), max(1, len(raw)))
-    hashes = _mixed((sums[stops] - sums[starts]) * shift[starts] + (stops - starts).astype(np.uint64))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_LOWER[raw] * powers(_BASE, max(1, len(raw)))[: len(raw)], dtype=np.uint64)])
+    shift = powers(pow(_BASE, -1, 1 << 64), max(1, len(raw)))
+    hashes = mixed((sums[stops] - sums[starts]) * shift[starts] + (stops - starts).astype(np.uint64))
     bounds = np.searchsorted(starts, ends)
-    factors = _powers(0xD1342543DE82EF95, width + 1)[1:]
+    factors = powers(0xD1342543DE82EF95, width + 1)[1:]
     count = max(0, len(hashes) - width + 1)
     rolled = np.zeros(count, np.uint64)
     for k in range(width):
         rolled += hashes[k : k + count] * factors[k]
-    rolled = _mixed(rolled)
+    rolled = mixed(rolled)
     for a, b in zip(bounds, bounds[1:]):
         if b - a >= width:
             yield np.unique(rolled[a : b - width + 1])
         elif b > a:
-            yield _mixed((hashes[a:b] * factors[: b - a]).sum(keepdims=True, dtype=np.uint64) + np.uint64(b - a))
+            yield mixed((hashes[a:b] * factors[: b - a]).sum(keepdims=True, dtype=np.uint64) + np.uint64(b - a))
         else:
             yield np.zeros(0, np.uint64)
 
