@@ -3,7 +3,7 @@
 Documents are leaves, in the order of their ids, of one tree per source; the roots of these trees
 are the leaves of the tree above. A node is the digest of up to ``FAN`` neighbours below it.
 
-The trees are cut into superblocks of three levels. Going up, every superblock is reduced to its top
+The trees are cut into superblocks of a few levels. Going up, every superblock is reduced to its top
 node, and these are the leaves of the next table, until one node is left. Going down, the leaves of
 each superblock are cogrouped with the nodes that its proofs need from outside; one task then
 repeats the local reduction, joins the local and the outer half of every proof and folds the
@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from hashlib import sha256
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.llm.places import placed
@@ -24,13 +24,10 @@ from tillroll.llm.tables import stored
 
 #: Neighbours that share a parent.
 FAN = 16
-#: Levels that are reduced in one task.
-_LEVELS = 3
-_BLOCK = FAN**_LEVELS
 
 #: A proof: for each level the digests left and right of the own one, each in a row.
-_PROOF = "proof array<struct<before: string, after: string>>"
-_OUTER = f"tree long, block long, subroot string, root string, {_PROOF}"
+_PROOF = "array<struct<before: string, after: string>>"
+_OUTER = f"tree long, block long, subroot string, root string, proof {_PROOF}"
 
 #: The columns of a document that its leaf covers.
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -54,15 +51,19 @@ def _levels(total: int) -> int:
     return levels
 
 
-def _reduced(digests: list[str], total: int) -> list[list[str]]:
-    """The superblock's digests level by level, from its leaves to its top; the whole tree has ``total`` leaves."""
-    levels = [digests]
-    for _ in range(min(_LEVELS, _levels(total))):
+def _reduced(block: pd.DataFrame, height: int) -> list[list[str]]:
+    """The digests of a superblock, sorted by place, level by level from its leaves to its top."""
+    levels = [list(block["digest"])]
+    for _ in range(min(height, _levels(int(block["total"].iloc[0])))):
         below = levels[-1]
         levels.append([_digest("".join(below[k : k + FAN])) for k in range(0, len(below), FAN)])
     return levels
 
 
+def _superblocks(nodes: DataFrame, height: int) -> GroupedData:
+    return nodes.groupBy("tree", F.expr(f"place div {FAN**height}"))
+
+
 def _local_proof(levels: list[list[str]], at: int) -> list[tuple[str, str]]:
     """What stands left and right of leaf ``at`` and of the nodes above it, within the superblock."""
     proof = []
@@ -73,34 +74,34 @@ def _local_proof(levels: list[list[str]], at: int) -> list[tuple[str, str]]:
     return proof
 
 
-def _tops(nodes: DataFrame) -> DataFrame:
+def _tops(nodes: DataFrame, height: int) -> DataFrame:
     """The top node of every superblock, as the nodes of the next table."""
 
     def reduce(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("place")
-        total = int(block["total"].iloc[0])
-        top = _reduced(list(block["digest"]), total)[-1][0]
-        row = (block["tree"].iloc[0], block["place"].iloc[0] // _BLOCK, -(-total // _BLOCK), top)
+        first = block.iloc[0]
+        size = FAN**height
+        row = (first["tree"], first["place"] // size, -(-first["total"] // size), _reduced(block, height)[-1][0])
         return pd.DataFrame([row], columns=["tree", "place", "total", "digest"])
 
-    blocks = nodes.select("tree", "place", "total", "digest").groupBy("tree", F.expr(f"place div {_BLOCK}"))
+    blocks = _superblocks(nodes.select("tree", "place", "total", "digest"), height)
     return stored(blocks.applyInPandas(reduce, "tree long, place long, total long, digest string"))
 
 
-def _tables(nodes: DataFrame) -> list[DataFrame]:
+def _tables(nodes: DataFrame, height: int) -> list[DataFrame]:
     """The given nodes, then the tops of their superblocks, and so on until every tree has one node."""
     tables = [nodes]
     while not tables[-1].where("total > 1").isEmpty():
-        tables.append(_tops(tables[-1]))
+        tables.append(_tops(tables[-1], height))
     return tables
 
 
-def _outer_nodes(nodes: DataFrame, outer: DataFrame) -> DataFrame:
+def _outer_nodes(nodes: DataFrame, outer: DataFrame, height: int) -> DataFrame:
     """The proofs of all nodes, from those of their superblocks: what the superblocks below them need."""
 
     def join(block: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
         block, above = block.sort_values("place"), above.iloc[0]
-        levels = _reduced(list(block["digest"]), int(block["total"].iloc[0]))
+        levels = _reduced(block, height)
         rest = [(x["before"], x["after"]) for x in above["proof"]]
         return pd.DataFrame(
             {
@@ -112,16 +113,16 @@ def _outer_nodes(nodes: DataFrame, outer: DataFrame) -> DataFrame:
             }
         )
 
-    blocks = nodes.select("tree", "place", "total", "digest").groupBy("tree", F.expr(f"place div {_BLOCK}"))
+    blocks = _superblocks(nodes.select("tree", "place", "total", "digest"), height)
     return stored(blocks.cogroup(outer.groupBy("tree", "block")).applyInPandas(join, _OUTER))
 
 
-def _proved(leaves: DataFrame, outer: DataFrame) -> DataFrame:
+def _proved(leaves: DataFrame, outer: DataFrame, height: int) -> DataFrame:
     """Proofs of all documents, and the roots to which the digests found in them lead."""
 
     def join(block: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
         block, above = block.sort_values("place"), above.iloc[0]
-        levels = _reduced(list(block["digest"]), int(block["total"].iloc[0]))
+        levels = _reduced(block, height)
         rest = [(x["before"], x["after"]) for x in above["proof"]]
         proofs, folded = [], []
         for at, found in enumerate(block["found"]):
@@ -141,17 +142,19 @@ def _proved(leaves: DataFrame, outer: DataFrame) -> DataFrame:
             }
         )
 
-    blocks = leaves.groupBy("tree", F.expr(f"place div {_BLOCK}")).cogroup(outer.groupBy("tree", "block"))
+    blocks = _superblocks(leaves, height).cogroup(outer.groupBy("tree", "block"))
     schema = "doc_id long, leaf string, subroot string, root string, proof_sha256 string, folded_root string"
     return blocks.applyInPandas(join, schema)
 
 
-def verified(docs: DataFrame, found: Mapping[str, str] | None = None, columns: Sequence[str] = COLUMNS) -> DataFrame:
+def verified(
+    docs: DataFrame, found: Mapping[str, str] | None = None, columns: Sequence[str] = COLUMNS, height: int = 3
+) -> DataFrame:
     """One row per document: doc_id, leaf, subroot, root, proof_sha256, folded_root, verified.
 
     ``found`` names, for some of the columns, another column with the value that a later reading
     found. The digest of what was found is folded with the document's proof; it gives the root only
-    if nothing changed.
+    if nothing changed. A task reduces ``height`` levels at a time, 4096 documents by default.
 
     Sources are ordered by their bytes, null first, and are trees of their own; a source with one
     document has that leaf as its root. Rows with the same source and id stand side by side, in the
@@ -159,23 +162,34 @@ def verified(docs: DataFrame, found: Mapping[str, str] | None = None, columns: S
     """
     named = found or {}
     later = leaf([F.col(named.get(c, c)) for c in columns])
-    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", leaf([F.col(c) for c in columns]).alias("digest"), later.alias("found"))
+    same = F.lit(True)
+    for column, other in named.items():
+        same &= F.col(column).eqNullSafe(F.col(other))
+    digest = leaf([F.col(c) for c in columns])
+    own = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), "source", digest.alias("digest"), F.when(~same, later).alias("found")
+    ).withColumn("found", F.coalesce("found", "digest"))
     leaves = placed(own, [F.col("doc_id").asc_nulls_first(), F.col("digest")], within="source")
     trees = placed(own.select("source").distinct(), [F.col("source").asc_nulls_first()])
     trees = stored(trees.select(F.col("source").alias("name"), F.col("place").alias("tree"), F.col("total").alias("trees")))
     leaves = stored(leaves.join(trees.select("name", "tree"), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name"))
 
-    tables = _tables(leaves)
+    tables = _tables(leaves, height)
+    first = F.lit(0).cast("long")
     roots = tables[-1].join(trees.select("tree", "trees"), "tree")
-    roots = stored(roots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"), F.col("trees").alias("total"), "digest"))
-    above = _tables(roots)
+    roots = stored(roots.select(first.alias("tree"), F.col("tree").alias("place"), F.col("trees").alias("total"), "digest"))
+    above = _tables(roots, height)
 
     # From the root down: first to the roots of the sources, then through their trees to the documents.
-    outer = above[-1].select("tree", F.lit(0).cast("long").alias("block"), F.lit("").alias("subroot"), F.col("digest").alias("root"), F.expr(f"CAST(array() AS {_PROOF[6:]})").alias("proof"))
+    nothing = F.expr(f"CAST(array() AS {_PROOF})")
+    outer = above[-1].select(
+        "tree", first.alias("block"), F.lit("").alias("subroot"), F.col("digest").alias("root"), nothing.alias("proof")
+    )
     for nodes in reversed(above[:-1]):
-        outer = _outer_nodes(nodes, outer)
+        outer = _outer_nodes(nodes, outer, height)
     subroots = roots.select(F.col("place").alias("block"), F.col("digest").alias("subroot"))
-    outer = outer.drop("subroot").join(subroots, "block").select(F.col("block").alias("tree"), F.lit(0).cast("long").alias("block"), "subroot", "root", "proof")
+    outer = outer.drop("subroot").join(subroots, "block")
+    outer = outer.select(F.col("block").alias("tree"), first.alias("block"), "subroot", "root", "proof")
     for nodes in reversed(tables[1:-1]):
-        outer = _outer_nodes(nodes, outer)
-    return _proved(leaves, outer).withColumn("verified", F.col("folded_root") == F.col("root"))
+        outer = _outer_nodes(nodes, outer, height)
+    return _proved(leaves, outer, height).withColumn("verified", F.col("folded_root") == F.col("root"))
