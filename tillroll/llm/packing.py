@@ -15,20 +15,35 @@ import random
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import stored
 from tillroll.llm.tokens import encoder, vocabulary_path
 
+#: Bytes of text that are encoded at a time.
+_SLICE = 2 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PACKINGS = "shard long, island int, pieces array<long>, lengths array<int>, bins array<int>, n_bins int"
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in order, one or a bounded number of bytes of text at a time."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
+    begin = 0
+    while begin < len(batch):
+        before = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, before + _SLICE, "right")))
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 def token_pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str) -> DataFrame:
     """One row per piece of each document's ids: doc_id, piece, start, length, ids_crc32.
 
@@ -38,7 +53,8 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str) -
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode
-        for batch in batches:
+        # A slice at a time: encoding takes several times the memory of its texts.
+        for batch in chain.from_iterable(map(_slices, batches)):
             ids, bounds = encode(batch.column("text"))
             rows: list[tuple[int, int, int, int]] = []
             for k in range(len(batch)):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from functools import lru_cache
 
@@ -18,13 +19,16 @@ class BatchEncoder:
     """Encodes Arrow batches of texts; each distinct word of a batch is merged once.
 
     A single blank between two visible characters always starts a new piece of the split,
-    so texts are cut there, and the distinct cuts of a batch are encoded as one text.
+    so texts are cut there, and the distinct cuts of a batch are encoded as one text. Tokens
+    that were added to the vocabulary stand for themselves wherever a text holds them.
     """
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        added = _added_tokens(os.path.splitext(path)[0] + ".json")
+        self.added = [token.encode() for token in added]
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
         self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self.widths[rank] = len(token)
@@ -45,7 +49,7 @@ class BatchEncoder:
         vocabulary, use = words.dictionary.to_pylist(), words.indices.to_numpy()
 
         # Distinct words, the freely joinable ones encoded as one text.
-        joined = np.fromiter(map(_joinable, vocabulary), bool, len(vocabulary))
+        joined = np.fromiter((_joinable(w) and not any(t in w for t in self.added) for w in vocabulary), bool, len(vocabulary))
         ids = np.asarray(
             self.encoding.encode_ordinary(b"".join(w for w, j in zip(vocabulary, joined) if j).decode()), np.uint32
         )
@@ -54,7 +58,7 @@ class BatchEncoder:
         stops = np.searchsorted(reached, np.cumsum(widths[joined])) + 1
         counts = np.zeros(len(vocabulary), np.int64)
         counts[joined] = np.diff(stops, prepend=0)
-        single = [self.encoding.encode_ordinary(w.decode()) for w, j in zip(vocabulary, joined) if not j]
+        single = [self.encoding.encode(w.decode(), allowed_special="all") for w, j in zip(vocabulary, joined) if not j]
         counts[~joined] = [len(x) for x in single]
         starts = np.zeros(len(vocabulary), np.int64)
         starts[joined] = stops - counts[joined]
@@ -67,6 +71,20 @@ class BatchEncoder:
         return ids[places], np.concatenate([[0], stops])[np.searchsorted(cuts, ends)]
 
 
+def _added_tokens(path: str) -> dict[str, int]:
+    """Tokens with ids of their own that the vocabulary's description beside it lists, if there is one.
+
+    They must hold no blank, at which texts may be cut.
+    """
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file).get("added_tokens", [])}
+    if any(" " in token for token in added):
+        raise ValueError(f"{path} adds tokens with blanks")
+    return added
+
+
 def _visible_end(last: np.ndarray, before: np.ndarray) -> np.ndarray:
     """Whether a character ending in these bytes is surely no white space (which is at most U+3000)."""
     return (last > 32) & (last < 127) | (last >= 128) & (before >= 0xC3) & (before < 0xE0)
