@@ -13,7 +13,8 @@ own transpose. It is computed in blocks, and only where a link is possible:
   in both sets. Where that is too little, the frequent shingle does not form the pair at all.
 * Every set has a bit string that holds, for each remainder of the hashes, whether their number
   is odd. Two sets differ in at least as many shingles as their strings differ in bits, so pairs
-  that differ in too many are discarded as well.
+  that differ in too many are discarded as well. A string has at least as many bits as its set
+  has shingles, so that it tells large sets apart, too.
 * For the others the full sets are compared.
 
 Only the classes of linked documents are wanted. Large groups are therefore first linked to
@@ -27,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +44,10 @@ _HUBS = 4
 _FREQUENT = 500_000
 #: Rows and columns of the matrix that are multiplied at a time.
 _TILE = 1024
-#: Length of the bit strings.
+#: Least length of the bit strings; larger sets take a power of two above their size.
 _BITS = 512
+#: Entries of the matrix in one block.
+_BLOCK = 500_000
 
 
 def _first(size, percent: int):
@@ -98,8 +102,9 @@ def _prints(texts: DataFrame, width: int, percent: int) -> DataFrame:
                     firsts.append(None)
                     continue
                 seen.add(name)
-                remainders = (own % np.uint64(_BITS)).astype(np.int64)
-                bits[-1] = np.packbits(np.bincount(remainders, minlength=_BITS) % 2 == 1).tobytes()
+                length = max(_BITS, 1 << (len(own) - 1).bit_length())
+                remainders = (own % np.uint64(length)).astype(np.int64)
+                bits[-1] = np.packbits(np.bincount(remainders, minlength=length) % 2 == 1).tobytes()
                 if len(frequent):
                     place = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
                     ranks = np.where(frequent[place] == own, rank[place], 0)
@@ -148,19 +153,55 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from table.take(pa.array(order[several])).to_batches(max_chunksize=100_000)
 
 
+class _Differences:
+    """Counts the bits in which the strings of two sets differ; a longer string is first folded to the shorter's length."""
+
+    def __init__(self, strings: list[bytes]):
+        self.widths = np.fromiter((len(x) // 8 for x in strings), np.int64, len(strings))
+        self.rows = np.zeros(len(strings), np.int64)
+        self.tables = {}
+        for width in np.unique(self.widths):
+            own = np.flatnonzero(self.widths == width)
+            self.rows[own] = np.arange(len(own))
+            self.tables[width] = np.frombuffer(b"".join(strings[k] for k in own), np.uint64).reshape(len(own), width)
+
+    def _folded(self, sets: np.ndarray, width: int) -> np.ndarray:
+        folded = np.empty((len(sets), width), np.uint64)
+        for own in np.unique(self.widths[sets]):
+            at = self.widths[sets] == own
+            bits = self.tables[own][self.rows[sets[at]]]
+            while bits.shape[1] > width:
+                half = bits.shape[1] // 2
+                bits = bits[:, :half] ^ bits[:, half:]
+            folded[at] = bits
+        return folded
+
+    def between(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(a), np.int64)
+        shorter = np.minimum(self.widths[a], self.widths[b])
+        for width in np.unique(shorter):
+            pairs = np.flatnonzero(shorter == width)
+            for some in np.array_split(pairs, 1 + len(pairs) * width // 500_000):
+                found[some] = np.bitwise_count(self._folded(a[some], width) ^ self._folded(b[some], width)).sum(axis=1, dtype=np.int64)
+        return found
+
+
 def _products(percent: int):
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs (a, b) of a block in different classes, with how many of its shingles both have.
 
-        ``needed`` is the overlap that the pair must still find in this and other blocks.
+        ``needed`` is the overlap that the pair must still find in this and other blocks. Rows
+        without a shingle hold the bit strings of the block's sets.
         """
         table = _whole(batches)
         if table is None:
             return
+        strings = table.filter(pc.is_valid(table.column("bits")))
+        strings = dict(zip(strings.column("name").to_pylist(), strings.column("bits").to_pylist()))
+        table = table.drop_columns("bits").filter(pc.is_valid(table.column("shingle")))
         columns = (table.column(c).to_numpy().astype(np.int64) for c in ("shingle", "name", "size", "common", "later", "root"))
         shingle, name, size, common, later, root = columns
         order = np.lexsort((name, size, shingle))
-        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(order), -1)[order]
         shingle, name, size, common, later, root = (x[order] for x in (shingle, name, size, common, later, root))
         frequent = size - later > _first(size, percent) - common
         bounds = np.flatnonzero(np.diff(shingle, prepend=shingle[0] - 1, append=shingle[-1] + 1))
@@ -178,13 +219,13 @@ def _products(percent: int):
             size_a, size_b, left_out = size_of[a], size_of[b], np.minimum(common_of[a], common_of[b])
             behind = np.maximum(size_a - _first(size_a, percent), size_b - _first(size_b, percent))
             needed = _needed(size_a, size_b, percent)
-            differ = np.bitwise_count(bits_of[a] ^ bits_of[b]).sum(axis=1, dtype=np.int64)
-            near = differ <= size_a + size_b - 2 * needed
+            near = differences.between(a, b) <= size_a + size_b - 2 * needed
             columns = name_of[a], name_of[b], needed - behind - left_out, counts
             return pa.RecordBatch.from_arrays([pa.array(x[near]) for x in columns], names=["a", "b", "needed", "overlap"])
 
         name_of, first, number = np.unique(name, return_index=True, return_inverse=True)
-        size_of, common_of, bits_of = size[first], common[first], bits[first]
+        size_of, common_of = size[first], common[first]
+        differences = _Differences([strings[n] for n in name_of.tolist()])
         for begin, end in zip(bounds, bounds[1:]):
             if (root[begin:end] == root[begin]).all():
                 continue
@@ -255,8 +296,12 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     linked = stored(_verified(stored(starred), names, texts, width, percent))
     classes = components(linked).withColumnRenamed("node", "name")
 
-    blocks = entries.join(names.select("name", "bits"), "name").join(classes, "name", "left").withColumn("root", F.coalesce("root", "name"))
-    products = blocks.repartition("shingle").mapInArrow(_products(percent), "a long, b long, needed long, overlap long")
+    n_blocks = 1 + entries.count() // _BLOCK
+    blocks = entries.join(classes, "name", "left").withColumn("root", F.coalesce("root", "name"))
+    blocks = blocks.withColumn("block", F.pmod("shingle", F.lit(n_blocks)))
+    strings = blocks.select("block", "name").distinct().join(names.select("name", "bits"), "name")
+    blocks = blocks.unionByName(strings, allowMissingColumns=True).repartition(n_blocks, "block")
+    products = blocks.mapInArrow(_products(percent), "a long, b long, needed long, overlap long")
     possible = products.groupBy("a", "b", "needed").agg(F.sum("overlap").alias("overlap")).where("overlap >= needed")
     linked = linked.unionByName(_verified(stored(possible), names, texts, width, percent))
     classes = stored(components(linked).withColumnRenamed("node", "name"))
