@@ -1,6 +1,7 @@
 """Scheduled builds are safe to rerun: tables are replaced, histories gain nothing, the fact is stable."""
 
 import datetime as dt
+import glob
 import os
 import shutil
 import tempfile
@@ -38,13 +39,12 @@ def test_history_rerun_adds_no_version(spark, sf0001):
 def test_web_build_rerun_without_new_events_changes_nothing(spark, sf0001):
     out = tempfile.mkdtemp(prefix="build-")
     a = builds.web_analytics_build(spark, sf0001, out)
+    before = sorted(glob.glob(f"{out}/fct_web_event/**/*.parquet", recursive=True))
     fact, sessions = _rows(a["fct_web_event"].select(*sorted(a["fct_web_event"].columns))), _rows(a["fct_session"])
     b = builds.web_analytics_build(spark, sf0001, out)
     assert _rows(b["fct_web_event"].select(*sorted(b["fct_web_event"].columns))) == fact
     assert _rows(b["fct_session"]) == sessions
-    c = builds.web_analytics_build(spark, sf0001, out)
-    assert _rows(c["fct_web_event"].select(*sorted(c["fct_web_event"].columns))) == fact
-    assert sorted(os.listdir(os.path.join(out, "fct_web_event"))) == ["v000001", "v000002", "v000003"]
+    assert sorted(glob.glob(f"{out}/fct_web_event/**/*.parquet", recursive=True)) == before
 
 
 def test_command_line_runner_writes_the_models(spark, sf0001, capsys):
@@ -58,13 +58,15 @@ def test_command_line_runner_writes_the_models(spark, sf0001, capsys):
 
 def test_changed_product_gets_a_version_from_the_run_on(spark, sf0001, tmp_path):
     base, out = str(tmp_path / "raw"), str(tmp_path / "out")
-    shutil.copytree(sf0001, base)
-    builds.account_history_build(spark, base, out, RUN_AT)
+    os.mkdir(base)
+    for name in ("raw_customers", "raw_customer_accounts"):
+        shutil.copyfile(f"{sf0001}/{name}.parquet", f"{base}/{name}.parquet")
     products = spark.read.parquet(f"{sf0001}/raw_products.parquet")
+    products.write.parquet(f"{base}/raw_products.parquet")
+    builds.account_history_build(spark, base, out, RUN_AT)
     sku = products.where("price IS NOT NULL").agg(F.min("sku")).first()[0]
-    shutil.move(f"{base}/raw_products.parquet", f"{base}/before.parquet")
     price = F.when(F.col("sku") == sku, F.col("price") + 1).otherwise(F.col("price"))
-    products.withColumn("price", price).write.parquet(f"{base}/raw_products.parquet")
+    products.withColumn("price", price).write.mode("overwrite").parquet(f"{base}/raw_products.parquet")
     later = RUN_AT + dt.timedelta(days=1)
     for run_at in (later, later + dt.timedelta(days=1)):
         history = builds.account_history_build(spark, base, out, run_at)["product_history"]

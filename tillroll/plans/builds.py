@@ -18,7 +18,7 @@ from tillroll.customers.segments import mart_customer_segments
 from tillroll.functions import typed
 from tillroll.plans.graph import ModelGraph
 from tillroll.quality.jobs import store_test_results
-from tillroll.sources import materialize, read_if_exists, read_raw
+from tillroll.sources import materialize, read_raw
 from tillroll.web.loads import load_events
 
 def _publish(df: DataFrame, out_dir: str, name: str) -> DataFrame:
@@ -46,21 +46,9 @@ def store_sales_build(spark: SparkSession, base_dir: str, out_dir: str, run_at:
 
 
 def web_analytics_build(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """Load the event fact incrementally (every event on an empty fact), then rebuild the session fact.
-
-    The fact is written to a new version folder per run and the newest version is read
-    as the target, so a run never overwrites the files it reads. ``fct_web_event_versions``
-    lists the versions that were written completely.
-    """
+    """Load the event fact incrementally (every event on an empty fact), then rebuild the session fact."""
     g = ModelGraph(spark, base_dir)
-    fact_root = os.path.join(out_dir, "fct_web_event")
-    log = os.path.join(out_dir, "fct_web_event_versions")
-    written = read_if_exists(spark, log, "version int")
-    latest = (written.agg({"version": "max"}).first()[0] if written is not None else None) or 0
-    target = os.path.join(fact_root, f"v{latest:06d}") if latest else None
-    new_version = os.path.join(fact_root, f"v{latest + 1:06d}")
-    fact = load_events(spark, target, g.stg("stg_web_events"), g.stg("stg_sessions"), new_version)
-    spark.createDataFrame([(latest + 1,)], "version int").coalesce(1).write.mode("append").parquet(log)
+    fact = load_events(spark, os.path.join(out_dir, "fct_web_event"), g.stg("stg_web_events"), g.stg("stg_sessions"))
     sessions = _publish(web.fct_session(g.stg("stg_sessions"), g.stg("stg_web_events")), out_dir, "fct_session")
     return {"fct_web_event": fact, "fct_session": sessions}
 

@@ -119,11 +119,11 @@ def materialize(df: DataFrame, name: str, kind: str = "table", path: str | None
 def write_clustered(df: DataFrame, path: str, partition_by: str, cluster_by: str, mode: str = "overwrite") -> None:
     """Write partitioned by one column with rows ordered by another inside each file.
 
-    Rows are shuffled on the partition column so that each output partition folder is
-    written by few tasks, then sorted by the cluster column within each task.
+    Rows are gathered by the partition column, so small partitions are one file each. Adaptive
+    execution splits a partition above the advisory size over several tasks.
     """
     (
-        df.repartition(F.col(partition_by))
+        df.hint("rebalance", F.col(partition_by))
         .sortWithinPartitions(partition_by, cluster_by)
         .write.mode(mode)
         .partitionBy(partition_by)
@@ -131,15 +131,16 @@ def write_clustered(df: DataFrame, path: str, partition_by: str, cluster_by: str
     )
 
 
-def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
     """Load header CSV files into a raw table with its declared schema, never inferring types.
 
-    Text keeps leading zeros, case and blanks; an empty field loads as NULL.
+    Text keeps leading zeros, case and blanks; an empty field loads as NULL. Files whose fields
+    hold no line breaks can be read with ``multiline`` off, which lets tasks share a large file.
     """
     return (
         spark.read.schema(raw_schema(table))
         .option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)

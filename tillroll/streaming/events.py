@@ -2,8 +2,8 @@
 
 Replayed ids are dropped with ``dropDuplicatesWithinWatermark`` (state for an id lives
 until the watermark passes its event time plus the delay), rows older than the
-watermark are dropped, and each event is enriched from the static sessions table. The
-sink is the partitioned Parquet fact; progress and dedup state live in the checkpoint.
+watermark are dropped, and each event is enriched from the static sessions table. Rows are
+appended to the event fact by day; progress and dedup state live in the checkpoint.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.sources.partitions import was_written, write_partitions
 from tillroll.staging import stage
 from tillroll.web import WEB_EVENT_COLUMNS, enrich_events
 
@@ -22,15 +23,20 @@ def stream_web_events(raw_stream: DataFrame, sessions: DataFrame, watermark: str
     return enrich_events(deduped.drop("_event_time"), sessions).select(*WEB_EVENT_COLUMNS)
 
 
-def run_event_stream(stream: DataFrame, target_path: str, checkpoint: str, available_now: bool = True):
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("event_date")
-        .outputMode("append")
-    )
+def run_event_stream(stream: DataFrame, fact: str, checkpoint: str, available_now: bool = True):
+    """Append each micro-batch to the fact as one write, by day; a repeated micro-batch adds nothing.
+
+    ``tillroll.web.loads.merge_event_files`` merges the files that many micro-batches leave.
+    """
+
+    def append(rows: DataFrame, batch: int) -> None:
+        label = f"batch{batch}"
+        if not was_written(rows.sparkSession, fact, label):
+            write_partitions(rows, fact, "event_date", "event_type", replace="none", label=label)
+
+    writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start(target_path)
+    query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
