@@ -1,15 +1,14 @@
-"""Admit store orders into the raw orders table once at least one of their items has landed.
-
-Orders and items arrive as two file streams. The admitted orders are a stream-stream
-inner join of orders with the order ids of items, followed by a streaming
-deduplication on the order id: an order is emitted in the micro-batch where its first
-item meets it (whichever arrived first), and replays of an order, or further items,
-emit nothing. Both operators keep their state in the query's checkpointed state store,
-partitioned by order id across the cluster, so progress and the set of admitted orders
-survive restarts. A second query appends the landed items to the raw items table.
-
-Without a watermark the join and dedup state grows with the orders; where lateness is
-bounded, pass ``watermark`` to let Spark drop state older than that bound.
+"""Admit store orders into the raw tables once at least one of their items has landed.
+
+Orders and items arrive as files in two folders and are read as one stream. Each micro-batch
+joins what is new with what is still waiting:
+
+* An order is admitted with its first item, whichever came first, and only once.
+* An item is admitted with its order, or later if that was admitted before.
+* Everything else waits: orders without items, and items whose order has not arrived.
+
+Only the waiting rows are state. They are kept in two tables that take turns, so a micro-batch that
+is repeated after a failure finds what it read the first time, and replaces what it wrote.
 """
 
 from __future__ import annotations
@@ -19,57 +18,72 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources import RAW_COLUMNS, raw_schema
+from tillroll.sources import RAW_COLUMNS, checkpointed, raw_schema, read_if_exists
 
 ORDER_COLS = RAW_COLUMNS["raw_orders"]
+ITEM_COLS = RAW_COLUMNS["raw_items"]
 
 
-def admitted(orders: DataFrame, items: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Orders (streaming) that have at least one item (streaming), one row per order id."""
-    ids = items.select(F.col("order_id").alias("_oid"))
-    if watermark:
-        orders = orders.withColumn("_t", F.col("ordered_at").cast("timestamp")).withWatermark("_t", watermark)
-    joined = orders.join(ids, orders["id"] == ids["_oid"], "inner").drop("_oid")
-    deduped = joined.dropDuplicatesWithinWatermark(["id"]) if watermark else joined.dropDuplicates(["id"])
-    return deduped.select(*ORDER_COLS)
+def _admitted_before(spark: SparkSession, path: str, batch: int, schema: str) -> DataFrame:
+    rows = read_if_exists(spark, path, f"{schema}, batch bigint")
+    return rows.where(F.col("batch") < batch).drop("batch") if rows is not None else spark.createDataFrame([], schema)
 
 
-def gate_orders(
-    spark: SparkSession,
-    orders_glob: str,
-    items_glob: str,
-    state_dir: str,
-    checkpoint: str,
-    file_format: str = "json",
-    available_now: bool = True,
-    watermark: str | None = None,
-):
-    """Run the gate over two folders of arriving files.
+def _waiting(spark: SparkSession, folder: str, batch: int, table: str) -> DataFrame:
+    rows = read_if_exists(spark, f"{folder}/waiting_{table}/turn={(batch + 1) % 2}", raw_schema(f"raw_{table}")) if batch else None
+    return rows if rows is not None else spark.createDataFrame([], raw_schema(f"raw_{table}"))
+
 
-    Admitted orders are appended to ``state_dir/admitted`` and landed items to
-    ``state_dir/items``; each query has its own checkpoint under ``checkpoint``.
+def admit(spark: SparkSession, orders: DataFrame, items: DataFrame, folder: str, batch: int) -> None:
+    """Take in one micro-batch of raw orders and items; batches are numbered from 0.
+
+    Replays of an order are dropped, also after it was admitted. Items stay as they land.
     """
+    earlier = _admitted_before(spark, f"{folder}/orders", batch, "id string")
+    orders = orders.select(*ORDER_COLS).unionByName(_waiting(spark, folder, batch, "orders")).dropDuplicates(["id"])
+    orders = checkpointed(orders.join(earlier, "id", "left_anti").select(*ORDER_COLS))
+    items = checkpointed(items.select(*ITEM_COLS).unionByName(_waiting(spark, folder, batch, "items")))
+
+    landed = items.select(F.col("order_id").alias("id")).distinct()
+    admitted = checkpointed(orders.join(landed, "id", "left_semi"))
+    known = admitted.select("id").unionByName(earlier).withColumnRenamed("id", "order_id")
+    write = lambda rows, path: rows.write.mode("overwrite").parquet(f"{folder}/{path}")
+    write(items.join(known, "order_id", "left_semi").select(*ITEM_COLS), f"items/batch={batch}")
+    write(items.join(known, "order_id", "left_anti").select(*ITEM_COLS), f"waiting_items/turn={batch % 2}")
+    write(orders.join(landed, "id", "left_anti").select(*ORDER_COLS), f"waiting_orders/turn={batch % 2}")
+    write(admitted.select(*ORDER_COLS), f"orders/batch={batch}")
+
+
+def gate_orders(
+    spark: SparkSession, orders_glob: str, items_glob: str, folder: str, checkpoint: str, file_format: str = "json", available_now: bool = True
+):
+    """Run the gate over two folders of arriving files; admitted rows and those that wait are tables in ``folder``."""
 
     def read(glob: str, table: str) -> DataFrame:
-        r = spark.readStream.schema(raw_schema(table))
+        reader = spark.readStream.schema(raw_schema(table))
         if file_format == "json":
-            r = r.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-        return r.format(file_format).load(glob)
+            reader = reader.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+        return reader.format(file_format).load(glob).select(F.struct(*RAW_COLUMNS[table]).alias(table))
 
-    def start(df: DataFrame, name: str):
-        w = df.writeStream.format("parquet").option("checkpointLocation", os.path.join(checkpoint, name)).outputMode("append")
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-        return w.start(os.path.join(state_dir, name))
+    arriving = read(orders_glob, "raw_orders").unionByName(read(items_glob, "raw_items"), allowMissingColumns=True)
 
-    orders = read(orders_glob, "raw_orders")
-    items = read(items_glob, "raw_items")
-    queries = [start(admitted(orders, items, watermark), "admitted"), start(items, "items")]
+    def take_in(rows: DataFrame, batch: int) -> None:
+        of = lambda table: rows.where(F.col(table).isNotNull()).select(f"{table}.*")
+        admit(rows.sparkSession, of("raw_orders"), of("raw_items"), folder, batch)
+
+    writer = arriving.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    query = writer.start()
     if available_now:
-        for q in queries:
-            q.awaitTermination()
-    return queries
+        query.awaitTermination()
+    return query
 
 
-def admitted_orders(spark: SparkSession, state_dir: str) -> DataFrame:
+def admitted_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The raw orders admitted so far, one row per order id."""
-    return spark.read.parquet(os.path.join(state_dir, "admitted")).select(*ORDER_COLS)
+    return spark.read.parquet(os.path.join(folder, "orders")).select(*ORDER_COLS)
+
+
+def admitted_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw items of admitted orders."""
+    return spark.read.parquet(os.path.join(folder, "items")).select(*ITEM_COLS)
