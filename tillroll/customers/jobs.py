@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.customers import history
+from tillroll.customers import history, links
 from tillroll.sources import read_raw, work_dir
 from tillroll.customers.segments import mart_customer_segments as _segments
 from tillroll.functions import typed
@@ -64,3 +65,21 @@ def product_snapshot(spark: SparkSession, base_dir: str, run_times=PRODUCT_RUN_T
 def dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
     hist = customer_account_snapshot(spark, base_dir)
     return typed(history.dim_customer(hist, read_raw(spark, base_dir, "raw_customers")), DIM_CUSTOMER_COLUMNS)
+
+
+def linked_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers grouped by shared devices and account emails."""
+    g = ModelGraph(spark, base_dir)
+    found = links.linked_customers(g.stg("stg_customers"), g.stg("stg_sessions"), g.stg("stg_customer_accounts"))
+    return typed(found, "customer_id string, group_id string, group_size bigint")
+
+
+def order_account_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store orders with the customer's account type and status at the time of the order."""
+    orders = read_raw(spark, base_dir, "raw_orders").select(
+        F.col("id").alias("order_id"), F.col("customer").alias("customer_id"), "ordered_at"
+    )
+    return typed(
+        links.account_state_at_order(orders.distinct(), dim_customer(spark, base_dir)),
+        "order_id string, customer_id string, ordered_at timestamp_ntz, account_id string, account_type string, account_status string",
+    )

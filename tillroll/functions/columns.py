@@ -115,3 +115,13 @@ def ntz_literal(value) -> Column:
     """
     text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
     return F.lit(text).cast("timestamp_ntz")
+
+
+#: Every character that Unicode counts as white space.
+WHITE_SPACE = r"[\x09-\x0D\x85\pZ]"
+
+
+def single_blanks(c: ColumnOrName, blank: str = " ") -> Column:
+    """Text without outer white space and with each inner run of it, of any kind, as one ``blank``."""
+    trimmed = F.regexp_replace(_col(c), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.regexp_replace(trimmed, f"{WHITE_SPACE}+", blank)

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import quality as C
+from tillroll.functions import typed
 from tillroll.plans.graph import ModelGraph
+from tillroll.quality import volumes
 from tillroll.sources import materialize, read_raw, work_dir
 
 # Event types a web event may have (exact, case- and blank-sensitive).
@@ -106,3 +108,23 @@ def source_freshness(spark: SparkSession, base_dir: str, as_of: dt.datetime = FR
             df = df.select(F.col(col).try_cast("timestamp_ntz").alias(col))
         sources.append((name, df, col))
     return C.source_freshness(sources, as_of)
+
+
+# Growing sources and the time by which their daily volume is judged.
+VOLUME_SOURCES = [
+    ("raw_orders", "ordered_at"),
+    ("raw_sessions", "started_at"),
+    ("raw_web_events", "occurred_at"),
+    ("raw_checkouts", "started_at"),
+    ("raw_payment_attempts", "attempted_at"),
+    ("raw_marketing_events", "occurred_at"),
+]
+
+
+def volume_anomalies(
+    spark: SparkSession, base_dir: str, first: dt.date = dt.date(2023, 1, 1), last: dt.date = dt.date(2025, 12, 31)
+) -> DataFrame:
+    """Daily rows of each growing source, with the unusual days flagged."""
+    g = ModelGraph(spark, base_dir)
+    found = volumes.volume_anomalies([(name, g.raw(name), time) for name, time in VOLUME_SOURCES], first, last)
+    return typed(found, "source_name string, day date, row_count bigint, usual_count double, is_anomaly boolean")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import store
 from tillroll.functions import typed
 from tillroll.plans.graph import ModelGraph
+from tillroll.store import planning
 
 ORDER_ITEMS_COLUMNS = (
     "order_item_id string, order_id string, product_id string, ordered_at timestamp_ntz, product_name string, "
@@ -66,3 +67,30 @@ def mart_customer_retention_cohorts(spark: SparkSession, base_dir: str) -> DataF
 
 def mart_product_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.mart_product_performance(ModelGraph(spark, base_dir).order_items)
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products that customers buy in one order."""
+    g = ModelGraph(spark, base_dir)
+    return typed(
+        planning.products_bought_together(g.stg("stg_order_items"), g.stg("stg_orders"), g.stg("stg_products")),
+        "product_a string, product_b string, order_count bigint, confidence_a_to_b double, confidence_b_to_a double, lift double",
+    )
+
+
+def supply_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Supplies used per store and month."""
+    g = ModelGraph(spark, base_dir)
+    return typed(
+        planning.supply_usage(g.stg("stg_order_items"), g.stg("stg_orders"), g.stg("stg_supplies"), g.stg("stg_locations")),
+        "month date, location_id string, supply_id string, units_used bigint, supply_cost decimal(38,2)",
+    )
+
+
+def revenue_by_customer_type_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue of new and of returning customers."""
+    g = ModelGraph(spark, base_dir)
+    return typed(
+        planning.revenue_by_customer_type_month(g.orders_core, g.customers),
+        "month date, customer_type string, order_count bigint, revenue decimal(28,2)",
+    )

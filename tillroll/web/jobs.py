@@ -8,6 +8,7 @@ from tillroll import web
 from tillroll.functions import typed
 from tillroll.plans.graph import ModelGraph
 from tillroll.sources import work_dir
+from tillroll.web import search
 from tillroll.web.loads import write_event_fact
 
 WEB_EVENT_SCHEMA = (
@@ -31,3 +32,11 @@ def fct_web_event(spark: SparkSession, base_dir: str) -> DataFrame:
 def fct_session(spark: SparkSession, base_dir: str) -> DataFrame:
     g = ModelGraph(spark, base_dir)
     return typed(web.fct_session(g.stg("stg_sessions"), g.stg("stg_web_events")), SESSION_SCHEMA)
+
+
+def search_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Searches per term and how often they lead to the cart."""
+    return typed(
+        search.search_demand(ModelGraph(spark, base_dir).stg("stg_web_events")),
+        "search_term string, search_count bigint, session_count bigint, cart_session_count bigint, cart_rate double",
+    )
