@@ -93,9 +93,16 @@ def test_cart_counts_only_active_lines(spark):
         "cart_item_id string, cart_id string, product_id string, quantity long, unit_price_cents long, unit_price decimal(18,2), "
         "added_at timestamp_ntz, removed_at timestamp_ntz, is_saved_for_later boolean",
     )
-    products = spark.createDataFrame([("P1", Decimal("3.50"))], "product_id string, product_price decimal(18,2)")
+    day = dt.timedelta(days=1)
+    products = spark.createDataFrame(
+        [("P1", "Old", "merch", Decimal("2.00"), T0 - 2 * day, T0 - day), ("P1", "Then", "merch", Decimal("3.00"), T0 - day, T0 + day),
+         ("P1", "New", "merch", Decimal("3.50"), T0 + day, None)],
+        "product_id string, product_name string, product_type string, product_price decimal(18,2), valid_from timestamp_ntz, valid_to timestamp_ntz",
+    )
     lines = checkout.fct_cart_item(items, products)
     by_id = {r.cart_item_id: r for r in lines.collect()}
+    assert len(by_id) == lines.count() == 3
+    assert (by_id["i1"].product_name, by_id["i1"].price_when_added) == ("Then", Decimal("3.00")) and by_id["i3"].product_name is None
     assert by_id["i1"].price_drift == Decimal("0.50") and not by_id["i3"].is_in_catalogue
     carts = spark.createDataFrame([("c1", "u1", "s1", "abandoned", T0, T0), ("c2", None, None, "active", T0, T0)],
                                   "cart_id string, customer_id string, session_id string, status string, created_at timestamp_ntz, updated_at timestamp_ntz")

@@ -10,17 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import elapsed, round_half_up_long
+from tillroll.operators.versions import with_version_at
 
 
-def fct_cart_item(cart_items: DataFrame, current_products: DataFrame) -> DataFrame:
-    """Cart lines with price drift (current minus at-add), unclamped line total and flags."""
-    p = current_products.select(
+def fct_cart_item(cart_items: DataFrame, product_versions: DataFrame) -> DataFrame:
+    """Cart lines with the product's name, type and price as of the time added, line total, price drift and flags.
+
+    The drift is the current price minus the one in the cart.
+    """
+    cart_items = with_version_at(cart_items, product_versions, "product_id", "added_at", ["product_name", "product_type", "product_price"])
+    p = product_versions.where("valid_to IS NULL").select(
         F.col("product_id").alias("_pid"), F.col("product_price").alias("current_price"), F.lit(True).alias("_known")
     )
     j = cart_items.join(p, cart_items["product_id"] == p["_pid"], "left")
     return j.select(
         "cart_item_id", "cart_id", "product_id", "quantity", "unit_price_cents", "unit_price", "added_at", "removed_at",
-        "is_saved_for_later",
+        "is_saved_for_later", F.col("product_name_then").alias("product_name"), F.col("product_type_then").alias("product_type"),
+        F.col("product_price_then").alias("price_when_added"),
         (F.col("quantity") * F.col("unit_price_cents")).alias("line_total_cents"),
         (F.col("current_price") - F.col("unit_price")).alias("price_drift"),
         F.col("removed_at").isNotNull().alias("is_removed"),

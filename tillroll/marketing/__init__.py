@@ -38,7 +38,7 @@ def fct_campaign_attribution(
     )
 
 
-def mart_attribution(attribution: DataFrame, revenue: DataFrame) -> DataFrame:
+def attributed_checkouts(attribution: DataFrame, revenue: DataFrame) -> DataFrame:
     """Attributed checkouts with their gross revenue, zero when the checkout has no revenue row."""
     from tillroll.functions import cents_to_dollars
 
@@ -50,7 +50,7 @@ def mart_attribution(attribution: DataFrame, revenue: DataFrame) -> DataFrame:
     )
 
 
-def mart_attribution_by_channel(attributed: DataFrame) -> DataFrame:
+def mart_attribution(attributed: DataFrame) -> DataFrame:
     """Per channel and campaign: attributed checkouts and gross revenue."""
     return attributed.groupBy("channel", "campaign_id").agg(
         F.count(F.lit(1)).alias("attributed_checkouts"), F.sum("gross_revenue").alias("attributed_revenue")
@@ -101,14 +101,14 @@ def attribution_summary(attributed: DataFrame, bins: int = 20, max_hours: int =
     Rows are (kind, label, bin, checkouts, revenue): kind 'channel' per channel, kind
     'hours' per bin of width max_hours / bins.
     """
-    by_channel = attributed.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("checkouts"), F.sum("gross_revenue").alias("revenue")
-    ).select(F.lit("channel").alias("kind"), F.col("channel").alias("label"), F.lit(None).cast("int").alias("bin"), "checkouts", "revenue")
     width = max_hours / bins
     b = F.least(F.floor(F.col("hours_between_touch_and_checkout") / F.lit(width)), F.lit(bins - 1)).cast("int")
-    hist = attributed.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("checkouts"), F.sum("gross_revenue").alias("revenue")).select(
-        F.lit("hours").alias("kind"),
-        F.concat((F.col("bin") * width).cast("int").cast("string"), F.lit("-"), ((F.col("bin") + 1) * width).cast("int").cast("string"), F.lit("h")).alias("label"),
+    # One aggregation for both: per channel, and per bin.
+    g = attributed.withColumn("bin", b).groupingSets([["channel"], ["bin"]], "channel", "bin")
+    g = g.agg(F.grouping("bin").alias("whole"), F.count(F.lit(1)).alias("checkouts"), F.sum("gross_revenue").alias("revenue"))
+    of_bin = F.concat((F.col("bin") * width).cast("int").cast("string"), F.lit("-"), ((F.col("bin") + 1) * width).cast("int").cast("string"), F.lit("h"))
+    by_channel = F.col("whole") == 1
+    return g.select(
+        F.when(by_channel, "channel").otherwise("hours").alias("kind"), F.when(by_channel, F.col("channel")).otherwise(of_bin).alias("label"),
         "bin", "checkouts", "revenue",
     )
-    return by_channel.unionByName(hist)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import elapsed, rate
+from tillroll.functions import elapsed, month_of, rate
 
 INVENTORY_KEYS = ["warehouse_id", "product_id"]
 INVENTORY_TRACKED = ["quantity_on_hand", "reorder_point"]
@@ -117,7 +119,7 @@ def mart_inventory_health(positions: DataFrame, products: DataFrame, warehouses:
     )
 
 
-def mart_fulfillment_performance(fulfillment: DataFrame, warehouses: DataFrame) -> DataFrame:
+def fulfillment_details(fulfillment: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Per fulfilment order with warehouse name: picking and packing minutes, hours to ship."""
     w = warehouses.select("warehouse_id", "warehouse_name")
     return fulfillment.join(w, "warehouse_id", "left").select(
@@ -129,7 +131,26 @@ def mart_fulfillment_performance(fulfillment: DataFrame, warehouses: DataFrame)
     )
 
 
-def mart_shipping_delivery(shipments: DataFrame, carriers: DataFrame) -> DataFrame:
+def mart_fulfillment_performance(details: DataFrame) -> DataFrame:
+    """Per warehouse and day of the order: orders, units, shipped and cancelled ones, mean picking, packing and shipping times."""
+    mean = lambda c: F.round(F.avg(c), 2).alias(f"avg_{c}")
+    return details.groupBy("warehouse_id", "warehouse_name", F.col("created_date").alias("day")).agg(
+        F.count("*").alias("orders"), F.sum("item_quantity").alias("units"), F.count_if("is_shipped").alias("shipped_orders"),
+        F.count_if("is_cancelled").alias("cancelled_orders"), mean("picking_minutes"), mean("packing_minutes"), mean("hours_to_ship"),
+    )
+
+
+def mart_shipping_delivery(details: DataFrame) -> DataFrame:
+    """Per carrier and month of shipping: shipments, delivered ones and their on-time share, attempts and hours in transit."""
+    g = details.groupBy("carrier_id", "carrier_name", month_of("shipped_at").alias("month")).agg(
+        F.count("*").alias("shipments"), F.count_if("is_delivered").alias("delivered"),
+        F.count_if(F.col("is_delivered") & F.col("is_late")).alias("late"), F.sum("delivery_attempts").alias("delivery_attempts"),
+        F.round(F.avg("hours_to_deliver"), 2).alias("avg_hours_to_deliver"),
+    )
+    return g.withColumn("on_time_rate", rate(F.col("delivered") - F.col("late"), "delivered", 4))
+
+
+def shipment_details(shipments: DataFrame, carriers: DataFrame) -> DataFrame:
     """Per shipment with carrier name; delivered means a delivered tracking event exists."""
     c = carriers.select("carrier_id", "carrier_name")
     return shipments.join(c, "carrier_id", "left").select(
@@ -148,9 +169,10 @@ def warehouse_stock(inventory_health: DataFrame, region: str | None = None) -> D
     )
 
 
-def warehouse_throughput(fulfillment_performance: DataFrame) -> DataFrame:
-    """Per warehouse: orders and mean picking, packing and shipping times."""
-    return fulfillment_performance.groupBy("warehouse_id", "warehouse_name").agg(
+def warehouse_throughput(details: DataFrame, since: dt.date | None = None) -> DataFrame:
+    """Per warehouse: orders created since a day, and their mean picking, packing and shipping times."""
+    recent = details if since is None else details.where(F.col("created_date") >= F.lit(since))
+    return recent.groupBy("warehouse_id", "warehouse_name").agg(
         F.count(F.lit(1)).alias("orders"), F.count_if(F.col("is_shipped")).alias("shipped_orders"),
         F.round(F.avg("picking_minutes"), 1).alias("avg_picking_minutes"), F.round(F.avg("packing_minutes"), 1).alias("avg_packing_minutes"),
         F.round(F.avg("hours_to_ship"), 1).alias("avg_hours_to_ship"),

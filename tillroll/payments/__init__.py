@@ -38,32 +38,44 @@ def fct_transaction_fee(captures: DataFrame, fee_config: DataFrame, provider: st
     )
 
 
-def fct_payment(attempts: DataFrame, authorizations: DataFrame, captures: DataFrame, refunds: DataFrame, disputes: DataFrame) -> DataFrame:
-    """Per payment attempt: attempted, captured, completed refunds and net cents; disputes and chargeback.
+def payment_attempt_details(attempts: DataFrame, authorizations: DataFrame, captures: DataFrame, refunds: DataFrame, disputes: DataFrame) -> DataFrame:
+    """Per payment attempt: attempted, authorized, captured, refunded, disputed and net cents; disputes and chargeback.
 
     Captures and refunds reach attempts through authorizations; each child is summed per
     attempt before it is joined. The dispute status is the alphabetical maximum.
     """
     cap = captures.join(authorizations.select("authorization_id", "payment_attempt_id"), "authorization_id")
+    aut_sum = authorizations.groupBy("payment_attempt_id").agg(F.sum("amount_cents").alias("authorized_cents"))
     cap_sum = cap.groupBy("payment_attempt_id").agg(F.sum("amount_cents").alias("captured_cents"))
     ref = refunds.filter(F.col("status") == "completed").join(cap.select("capture_id", "payment_attempt_id"), "capture_id")
     ref_sum = ref.groupBy("payment_attempt_id").agg(F.sum("amount_cents").alias("refunded_cents"))
     dis = disputes.groupBy("payment_attempt_id").agg(
-        F.count(F.lit(1)).alias("dispute_count"), F.max("status").alias("dispute_status"),
+        F.count(F.lit(1)).alias("dispute_count"), F.sum("amount_cents").alias("disputed_cents"), F.max("status").alias("dispute_status"),
         F.bool_or(F.col("status") == "chargeback").alias("has_chargeback"),
     )
-    j = attempts.join(cap_sum, "payment_attempt_id", "left").join(ref_sum, "payment_attempt_id", "left").join(dis, "payment_attempt_id", "left")
+    j = attempts.join(aut_sum, "payment_attempt_id", "left").join(cap_sum, "payment_attempt_id", "left").join(ref_sum, "payment_attempt_id", "left").join(dis, "payment_attempt_id", "left")
     captured = F.coalesce("captured_cents", F.lit(0))
     refunded = F.coalesce("refunded_cents", F.lit(0))
     return j.select(
         "payment_attempt_id", "checkout_id", "payment_method_id", "status", "decline_reason", "attempted_at",
-        F.col("amount_cents").alias("attempted_cents"), captured.alias("captured_cents"), refunded.alias("refunded_cents"),
+        F.col("amount_cents").alias("attempted_cents"), F.coalesce("authorized_cents", F.lit(0)).alias("authorized_cents"),
+        captured.alias("captured_cents"), refunded.alias("refunded_cents"), F.coalesce("disputed_cents", F.lit(0)).alias("disputed_cents"),
         (captured - refunded).alias("net_cents"),
         F.coalesce("dispute_count", F.lit(0)).alias("dispute_count"), "dispute_status",
         F.coalesce("has_chargeback", F.lit(False)).alias("is_chargeback"),
     )
 
 
+def fct_payment(details: DataFrame) -> DataFrame:
+    """One row per checkout with a payment: its attempts and the cents authorized, captured, refunded, disputed and net."""
+    cents = ["authorized_cents", "captured_cents", "refunded_cents", "disputed_cents", "net_cents"]
+    return details.groupBy("checkout_id").agg(
+        F.count("*").alias("attempts"), F.count_if(F.col("status") == "captured").alias("successful_attempts"),
+        F.min("attempted_at").alias("first_attempted_at"), F.max("attempted_at").alias("last_attempted_at"),
+        *[F.sum(c).alias(c) for c in cents], F.bool_or("is_chargeback").alias("is_chargeback"),
+    )
+
+
 def fct_payment_transaction(authorizations: DataFrame, captures: DataFrame, refunds: DataFrame, attempts: DataFrame) -> DataFrame:
     """One signed ledger of authorizations, captures and completed refunds (negative)."""
     from tillroll.functions import surrogate_key
@@ -160,7 +172,7 @@ def mart_payments(payments: DataFrame, methods: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "captured").alias("successful_attempts"),
         F.count_if(F.col("status") == "declined").alias("declined_attempts"),
         F.sum("captured_cents").alias("captured_cents"), F.sum("refunded_cents").alias("refunded_cents"),
-        F.sum(F.when(F.col("dispute_count") > 0, F.col("captured_cents")).otherwise(0)).alias("disputed_cents"),
+        F.sum("disputed_cents").alias("disputed_cents"),
     )
     return g.select(
         "method_type", "month", "attempts", "successful_attempts", "declined_attempts",

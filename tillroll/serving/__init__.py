@@ -126,7 +126,7 @@ def headline_kpis(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
     return df.agg(*[c.alias(name) for name, c in measures.items()])
 
 
-def payments_headline(payments: DataFrame, reconciliation: DataFrame | None = None) -> DataFrame:
+def payments_headline(payments: DataFrame) -> DataFrame:
     """Payments page tiles: attempts, success rate, captured and refunded dollars, disputes."""
     from tillroll.functions import cents_to_dollars
 
@@ -140,6 +140,31 @@ def payments_headline(payments: DataFrame, reconciliation: DataFrame | None = No
     })
 
 
+def reconciliation_headline(reconciliation: DataFrame) -> DataFrame:
+    """Reconciliation page tiles: payouts, share reconciled, amount paid out and absolute discrepancy of the others."""
+    from tillroll.functions import cents_to_dollars
+
+    apart = F.when(~F.col("is_reconciled"), F.abs("discrepancy_cents")).otherwise(0)
+    return headline_kpis(reconciliation, {
+        "payouts": F.count(F.lit(1)),
+        "reconciled_rate": rate(F.count_if("is_reconciled"), F.count(F.lit(1)), 4),
+        "payout_amount": cents_to_dollars(F.coalesce(F.sum("payout_cents"), F.lit(0))),
+        "unreconciled_discrepancy": cents_to_dollars(F.coalesce(F.sum(apart), F.lit(0))),
+    })
+
+
+def shipping_headline(shipments: DataFrame) -> DataFrame:
+    """Shipping page tiles: shipments, share delivered, and the delivered ones' on-time share and mean hours."""
+    delivered = F.count_if("is_delivered")
+    on_time = F.count_if(F.col("is_delivered") & ~F.col("is_late"))
+    return headline_kpis(shipments, {
+        "shipments": F.count(F.lit(1)),
+        "delivered_rate": rate(delivered, F.count(F.lit(1)), 4),
+        "on_time_rate": rate(on_time, delivered, 4),
+        "avg_hours_to_deliver": F.round(F.avg(F.when(F.col("is_delivered"), F.col("hours_to_deliver"))), 2),
+    })
+
+
 def pipeline_headline(run_health: DataFrame) -> DataFrame:
     """Pipeline page tiles: runs, run success rate, mean run seconds, models errored."""
     return headline_kpis(run_health, {
