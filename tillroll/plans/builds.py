@@ -13,13 +13,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import store, web
-from tillroll.customers import history
+from tillroll.customers import history, links
 from tillroll.customers.segments import mart_customer_segments
 from tillroll.functions import typed
+from tillroll.marketing import fct_campaign_attribution
+from tillroll.payments.recovery import payment_recovery
 from tillroll.plans.graph import ModelGraph
+from tillroll.quality.history import add_test_results, model_assertions
 from tillroll.quality.jobs import store_test_results
 from tillroll.sources import materialize, read_raw
+from tillroll.store import planning
 from tillroll.web.loads import load_events
+from tillroll.web.search import search_demand
+
+#: Tables that the build stages.
+STAGED = [
+    "stg_locations", "stg_products", "stg_supplies", "stg_customers", "stg_customer_accounts", "stg_orders", "stg_order_items",
+    "stg_sessions", "stg_web_events", "stg_checkouts", "stg_payment_attempts", "stg_marketing_events",
+]
+
 
 def _publish(df: DataFrame, out_dir: str, name: str) -> DataFrame:
     return materialize(df, name, path=os.path.join(out_dir, name))
@@ -62,22 +74,53 @@ def account_history_build(spark: SparkSession, base_dir: str, out_dir: str, run_
     return {"account_history": acc, "product_history": prod, "dim_customer": dim}
 
 
+def built_models(g: ModelGraph) -> dict[str, DataFrame]:
+    """The models on which assertions are declared, not yet written."""
+    return {
+        "order_items": g.order_items, "orders": g.orders_core, "customers": g.customers,
+        "fct_web_event": web.fct_web_event(g.stg("stg_web_events"), g.stg("stg_sessions")),
+        "fct_session": web.fct_session(g.stg("stg_sessions"), g.stg("stg_web_events")),
+        "fct_campaign_attribution": fct_campaign_attribution(g.stg("stg_checkouts"), g.stg("stg_marketing_events")),
+        "stg_sessions": g.stg("stg_sessions"), "stg_products": g.stg("stg_products"),
+    }
+
+
+def _other_models(g: ModelGraph, built: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The remaining models of the raw tables, over those that are written already."""
+    items, orders, products = g.stg("stg_order_items"), g.stg("stg_orders"), g.stg("stg_products")
+    timed = g.raw("raw_orders").selectExpr("id AS order_id", "customer AS customer_id", "ordered_at").distinct()
+    return {
+        "mart_customer_segments": mart_customer_segments(built["customers"]),
+        "mart_product_performance": store.mart_product_performance(built["order_items"]),
+        "revenue_by_customer_type_month": planning.revenue_by_customer_type_month(built["orders"], built["customers"]),
+        "products_bought_together": planning.products_bought_together(items, orders, products),
+        "supply_usage": planning.supply_usage(items, orders, g.stg("stg_supplies"), g.stg("stg_locations")),
+        "fct_campaign_attribution": fct_campaign_attribution(g.stg("stg_checkouts"), g.stg("stg_marketing_events")),
+        "payment_recovery": payment_recovery(g.stg("stg_payment_attempts")),
+        "search_demand": search_demand(built["fct_web_event"]),
+        "linked_customers": links.linked_customers(g.stg("stg_customers"), g.stg("stg_sessions"), g.stg("stg_customer_accounts")),
+        "order_account_state": links.account_state_at_order(timed, built["dim_customer"]),
+    }
+
+
 def nightly_build(spark: SparkSession, base_dir: str, out_dir: str, run_at: dt.datetime) -> DataFrame:
-    """The full build: histories, store sales, web analytics, segments and the data checks.
+    """The full build: staged tables, histories, facts and marts of all raw tables, then the assertions on them.
 
-    Returns one row per written model with its row count (read from the written table).
+    Returns one row per written model with its row count (read from the written table). The
+    assertions' outcomes are added to ``<out_dir>/test_history``.
     """
     from functools import reduce
 
     from pyspark.sql import functions as F
 
-    written: dict[str, DataFrame] = {}
+    g = ModelGraph(spark, base_dir)
+    written = {name: _publish(g.stg(name), out_dir, name) for name in STAGED}
     written.update(account_history_build(spark, base_dir, out_dir, run_at))
     written.update(store_sales_build(spark, base_dir, out_dir, run_at))
     written.update(web_analytics_build(spark, base_dir, out_dir))
-    written["mart_customer_segments"] = _publish(
-        mart_customer_segments(written["customers"]), out_dir, "mart_customer_segments"
-    )
+    for name, df in _other_models(g, written).items():
+        written[name] = _publish(df, out_dir, name)
+    written["test_history"] = add_test_results(model_assertions(written), os.path.join(out_dir, "test_history"), run_at)
     parts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows")
         for name, df in written.items()

@@ -6,7 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions import typed
 from tillroll.plans import builds
+from tillroll.plans.graph import ModelGraph
+from tillroll.quality.history import add_test_results, model_assertions
 from tillroll.sources import work_dir
 
 #: When these builds take place; a scheduler passes its own time.
@@ -27,3 +30,15 @@ def account_history_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def nightly_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return builds.nightly_build(spark, base_dir, work_dir(spark, "nightly_build"), RUN_AT)
+
+
+#: Two nights, of which the second was run again.
+NIGHTS = (dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2), dt.datetime(2026, 1, 2))
+
+
+def model_test_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored outcomes of the assertions on the models, after each night's build."""
+    folder = work_dir(spark, "test_history")
+    for run_at in NIGHTS:
+        found = add_test_results(model_assertions(builds.built_models(ModelGraph(spark, base_dir))), folder, run_at)
+    return typed(found, "run_at timestamp_ntz, check_name string, failures bigint, status string")
