@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.customers import history, links
+from tillroll.customers import erasure, history, links
 from tillroll.sources import read_raw, work_dir
 from tillroll.customers.segments import mart_customer_segments as _segments
 from tillroll.functions import typed
@@ -83,3 +83,9 @@ def order_account_state(spark: SparkSession, base_dir: str) -> DataFrame:
         links.account_state_at_order(orders.distinct(), dim_customer(spark, base_dir)),
         "order_id string, customer_id string, ordered_at timestamp_ntz, account_id string, account_type string, account_status string",
     )
+
+
+def customer_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned copies of all tables without the customers who closed their accounts, and what was removed."""
+    report = erasure.erase_customers(spark, base_dir, work_dir(spark, "customer_erasure"))
+    return typed(report, "table_name string, rows_before bigint, rows_removed bigint, rows_cleared bigint")
