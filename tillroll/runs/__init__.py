@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions import ntz_literal
+
 
 def mart_data_quality(test_results: DataFrame, models: DataFrame, project: str = "tillroll") -> DataFrame:
     """Latest result per test on the project's own models, with failing and warning flags."""
@@ -22,18 +24,19 @@ def mart_data_quality(test_results: DataFrame, models: DataFrame, project: str =
     )
 
 
-def mart_run_health(run_results: DataFrame, invocations: DataFrame) -> DataFrame:
+def mart_run_health(run_results: DataFrame, test_results: DataFrame, invocations: DataFrame) -> DataFrame:
     """Per build run: models and tests by status, total seconds; success means no model, snapshot or seed error."""
     built = F.col("resource_type").isin("model", "snapshot", "seed")
     g = run_results.groupBy("invocation_id").agg(
         F.count_if(built).alias("models_run"), F.count_if(built & (F.col("status") == "success")).alias("models_succeeded"),
         F.count_if(built & (F.col("status") == "error")).alias("models_errored"),
         F.count_if(built & (F.col("status") == "skipped")).alias("models_skipped"),
-        F.count_if(F.col("resource_type") == "test").alias("tests_run"),
-        F.count_if((F.col("resource_type") == "test") & F.col("status").isin("fail", "error")).alias("tests_failed"),
         F.sum("execution_time").alias("total_seconds"),
     )
-    j = invocations.join(g, "invocation_id", "left")
+    tests = test_results.groupBy("invocation_id").agg(
+        F.count("*").alias("tests_run"), F.count_if(F.col("status").isin("fail", "error")).alias("tests_failed")
+    )
+    j = invocations.join(g, "invocation_id", "left").join(tests, "invocation_id", "left")
     return j.select(
         "invocation_id", "command", "target_name", "created_at",
         *[F.coalesce(c, F.lit(0)).alias(c) for c in ["models_run", "models_succeeded", "models_errored", "models_skipped", "tests_run", "tests_failed"]],
@@ -42,7 +45,7 @@ def mart_run_health(run_results: DataFrame, invocations: DataFrame) -> DataFrame
     )
 
 
-def mart_model_performance(run_results: DataFrame, models: DataFrame, project: str = "tillroll") -> DataFrame:
+def model_runs(run_results: DataFrame, models: DataFrame, project: str = "tillroll") -> DataFrame:
     """Per model run of the project: seconds, rows affected, success and error flags."""
     own = models.filter(F.col("package_name") == project).select(F.col("unique_id"))
     r = run_results.filter(F.col("resource_type").isin("model", "snapshot", "seed")).join(own, "unique_id", "inner")
@@ -53,11 +56,30 @@ def mart_model_performance(run_results: DataFrame, models: DataFrame, project: s
     )
 
 
-def slowest_models(model_performance: DataFrame, since: dt.datetime | None = None, n: int = 20) -> DataFrame:
+def mart_model_performance(model_runs: DataFrame, recent: int = 5) -> DataFrame:
+    """Per model: seconds of its ``recent`` newest runs against those before, and how its status changed last.
+
+    The status trend compares the newest run with the one before: ``stable`` and ``failing`` stayed as
+    they were, ``broken`` and ``recovered`` changed. A first run is compared with itself.
+    """
+    newest_first = Window.partitionBy("unique_id").orderBy(F.desc("created_at"), F.desc("model_execution_id"))
+    runs = model_runs.withColumn("_age", F.row_number().over(newest_first))
+    new, at = F.col("_age") <= recent, lambda age, c: F.max(F.when(F.col("_age") == age, F.col(c)))
+    out = runs.groupBy("unique_id").agg(
+        at(1, "name").alias("name"), at(1, "materialization").alias("materialization"), F.count("*").alias("runs"), F.count_if("is_error").alias("errors"),
+        F.max("created_at").alias("last_run_at"), F.round(F.avg(F.when(new, F.col("execution_seconds"))), 3).alias("recent_avg_seconds"),
+        F.round(F.avg(F.when(~new, F.col("execution_seconds"))), 3).alias("earlier_avg_seconds"),
+        at(1, "is_error").alias("_now"), F.coalesce(at(2, "is_error"), at(1, "is_error")).alias("_before"),
+    )
+    trend = F.when(F.col("_now"), F.when(F.col("_before"), "failing").otherwise("broken")).otherwise(F.when(F.col("_before"), "recovered").otherwise("stable"))
+    return out.withColumn("status_trend", trend).drop("_now", "_before")
+
+
+def slowest_models(model_runs: DataFrame, since: dt.datetime | None = None, n: int = 20) -> DataFrame:
     """Among the runs created from ``since`` on (all by default), the n models with the highest mean seconds."""
     from tillroll.serving import top_k
 
-    latest = model_performance if since is None else model_performance.filter(F.col("created_at") >= F.lit(since))
+    latest = model_runs if since is None else model_runs.filter(F.col("created_at") >= ntz_literal(since))
     g = latest.groupBy("name").agg(
         F.count(F.lit(1)).alias("runs"), F.round(F.avg("execution_seconds"), 3).alias("avg_seconds"),
         F.round(F.max("execution_seconds"), 3).alias("max_seconds"), F.count_if("is_error").alias("errors"),

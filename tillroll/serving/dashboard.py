@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import rate
@@ -98,12 +98,12 @@ def alert_summary(data_quality: DataFrame, inventory_health: DataFrame, reconcil
 def _grade(value: Column, strong: float, watch: float, higher_is_better: bool = True) -> Column:
     if higher_is_better:
         return F.when(value.isNull(), F.lit(None)).when(value >= strong, "Strong").when(value >= watch, "Watch").otherwise("Attention")
-    return F.when(value.isNull(), F.lit(None)).when(value < strong, "Strong").when(value < watch, "Watch").otherwise("Attention")
+    return F.when(value.isNull(), F.lit(None)).when(value <= strong, "Strong").when(value <= watch, "Watch").otherwise("Attention")
 
 
 # Cut-offs of the health grades: (strong, watch) per area; refunds grade lower values better.
 HEALTH_CUTOFFS = {
-    "sales": (0.0, -5.0), "customers": (0.0, -5.0), "catalogue": (0.90, 0.75), "stock": (0.5, 3.5),
+    "sales": (0.0, -5.0), "customers": (0.0, -5.0), "catalogue": (0.90, 0.75), "stock": (0, 3),
     "payments": (0.95, 0.90), "delivery": (0.90, 0.75), "campaigns": (1.0, 0.5), "refunds": (0.05, 0.10),
 }
 
@@ -136,34 +136,34 @@ def business_health(kpis: DataFrame, catalogue: DataFrame, campaigns: DataFrame)
     return u.withColumn("grade", grade)
 
 
+#: From which level on a figure is a finding: changes and refunds in percent, returns as multiples of the budget, open alerts.
+INSIGHT_LEVELS = {"change": 5.0, "return": 1.5, "refunds": 5.0, "alerts": 1.0}
+
+
 def insights(kpis: DataFrame, campaigns: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Ranked findings: opportunities, risks and trends from KPIs, campaigns and alerts.
+    """Opportunities, risks and trends from KPIs, active campaigns and alerts, ranked within each kind.
 
-    The KPI table is read by three branches, so it is checkpointed once.
+    Findings of different units are compared by ``score``: how many doublings they are above the
+    level from which on they count, so that a count of alerts does not outweigh every percentage.
     """
     kpis = checkpointed(kpis)
+
+    def finding(rows: DataFrame, kind: str, level: str, value: Column, *text: Column | str) -> DataFrame:
+        parts = [F.lit(t) if isinstance(t, str) else t.cast("string") for t in text]
+        score = F.round(F.log2(value / INSIGHT_LEVELS[level]), 4)
+        return rows.where(value >= INSIGHT_LEVELS[level]).select(F.lit(kind).alias("kind"), F.concat(*parts).alias("finding"), score.alias("score"))
+
+    change, refunds = F.col("change_pct"), F.round(F.col("value") * 100, 2)
     parts = [
-        kpis.filter((F.col("kpi") == "revenue") & (F.col("change_pct") >= 5)).select(
-            F.lit("opportunity").alias("kind"), F.concat(F.lit("Revenue up "), F.col("change_pct").cast("string"), F.lit("% on the prior month")).alias("finding"),
-            F.col("change_pct").alias("score")),
-        campaigns.filter(F.col("roas") >= 1.5).select(
-            F.lit("opportunity").alias("kind"), F.concat(F.lit("Campaign "), F.col("campaign_id"), F.lit(" returns "), F.col("roas").cast("string"), F.lit("x its budget")).alias("finding"),
-            F.col("roas").alias("score")),
-        kpis.filter((F.col("kpi") == "refund_rate") & (F.col("value") >= 0.05)).select(
-            F.lit("risk").alias("kind"), F.concat(F.lit("Refund rate at "), (F.col("value") * 100).cast("string"), F.lit("%")).alias("finding"),
-            (F.col("value") * 100).alias("score")),
-        alerts.filter(F.col("open_count") > 0).select(
-            F.lit("risk").alias("kind"), F.concat(F.col("open_count").cast("string"), F.lit(" open "), F.col("alert")).alias("finding"),
-            F.col("open_count").cast("double").alias("score")),
-        kpis.filter(F.col("change_pct").isNotNull()).select(
-            F.lit("trend").alias("kind"), F.concat(F.col("kpi"), F.lit(" changed "), F.col("change_pct").cast("string"), F.lit("%")).alias("finding"),
-            F.abs("change_pct").alias("score")),
+        finding(kpis.where("kpi = 'revenue'"), "opportunity", "change", change, "Revenue up ", change, "% on the prior month"),
+        finding(campaigns.where("is_active"), "opportunity", "return", F.col("roas").cast("double"), "Campaign ", F.col("campaign_id"), " returns ", F.col("roas"), "x its budget"),
+        finding(kpis.where("kpi = 'refund_rate'"), "risk", "refunds", refunds, "Refund rate at ", refunds, "%"),
+        finding(alerts, "risk", "alerts", F.col("open_count").cast("double"), F.col("open_count"), " open ", F.col("alert")),
+        finding(kpis, "trend", "change", F.abs(change), F.col("kpi"), " changed ", change, "%"),
     ]
-    from pyspark.sql import Window
-
-    u = _union(parts)
-    # Findings are few (bounded by KPIs, campaigns and alert kinds), so one ordered window ranks them all.
-    return u.withColumn("rank", F.row_number().over(Window.orderBy(F.col("kind"), F.col("score").desc(), F.col("finding"))))
+    # Findings are few: no more than there are KPIs, campaigns and kinds of alerts.
+    order = Window.partitionBy("kind").orderBy(F.col("score").desc(), F.col("finding"))
+    return _union(parts).withColumn("rank", F.row_number().over(order))
 
 
 def attention_list(reviews: DataFrame, catalogue: DataFrame, inventory: DataFrame, reconciliation: DataFrame,
