@@ -79,9 +79,12 @@ def fct_checkout(checkouts: DataFrame, items: DataFrame, events: DataFrame, fail
 
 
 def fct_checkout_tax(checkouts: DataFrame, tax_rates: DataFrame, items: DataFrame) -> DataFrame:
-    """Tax per checkout = subtotal x the region's rate, rounded half away from zero; unknown regions pay 0."""
+    """Tax per checkout = subtotal x the region's rate, rounded half away from zero; unknown regions pay 0.
+
+    Where a region is listed with several rates, the highest applies.
+    """
     sub = items.groupBy("checkout_id").agg(F.sum(F.col("quantity") * F.col("unit_price_cents")).alias("taxable_subtotal_cents"))
-    rates = tax_rates.select(F.col("region").alias("_region"), "tax_rate")
+    rates = tax_rates.groupBy(F.col("region").alias("_region")).agg(F.max("tax_rate").alias("tax_rate"))
     j = checkouts.select("checkout_id", "shipping_region").join(sub, "checkout_id", "left").join(
         rates, F.col("shipping_region") == F.col("_region"), "left"
     )
