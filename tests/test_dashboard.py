@@ -50,3 +50,42 @@ def test_runs_and_models(spark):
     invocations = spark.createDataFrame([(f"run{d}", "build", "prod", T0 + d * D) for d in range(4)], "invocation_id string, command string, target_name string, created_at timestamp_ntz")
     health = {r.invocation_id: (r.models_run, r.models_errored, r.tests_run, r.tests_failed, r.total_seconds, r.is_success) for r in runs.mart_run_health(results, tests, invocations).collect()}
     assert health == {"run0": (2, 1, 3, 1, 11.0, False), "run1": (1, 0, 0, 0, 2.0, True), "run2": (4, 2, 1, 0, 111.0, False), "run3": (0, 0, 0, 0, 0.0, True)}
+
+
+def test_kpis_take_the_last_two_complete_months(spark):
+    months = [(dt.date(2024, 1, 1), 100.0, 10, 5, 10.0, 0.5), (dt.date(2024, 3, 1), 150.0, 8, 5, 18.75, 0.4), (dt.date(2024, 4, 1), 1.0, 1, 1, 1.0, 0.1)]
+    sales = spark.createDataFrame(months, "month date, revenue double, order_count long, customer_count long, avg_order_value double, gross_margin_pct double")
+    checkouts = spark.createDataFrame([("completed",), ("failed",), ("completed",)], "status string")
+    payments = spark.createDataFrame([("captured", 900, 90), ("declined", 0, 0)], "status string, captured_cents long, refunded_cents long")
+    shipments = spark.createDataFrame([("delivered", False), ("delivered", True), ("in_transit", False)], "status string, is_late boolean")
+    positions = spark.createDataFrame([(True,), (False,), (True,)], "needs_reorder boolean")
+    rest = (checkouts, payments, shipments, positions, dt.date(2024, 4, 20))
+    got = {r.kpi: (r.value, r.prior_value, r.change_pct) for r in dashboard.mart_ecommerce_kpis(sales, *rest).collect()}
+    others = {"checkout_conversion_rate": (0.6667, None, None), "payment_success_rate": (0.5, None, None), "refund_rate": (0.1, None, None),
+              "on_time_delivery_rate": (0.5, None, None), "low_stock_positions": (2.0, None, None)}
+    assert got == {"revenue": (150.0, 100.0, 50.0), "orders": (8.0, 10.0, -20.0), "customers": (5.0, 5.0, 0.0), "average_order_value": (18.75, 10.0, 87.5),
+                   "gross_margin_pct": (0.4, None, None), **others}
+    one_month = dashboard.mart_ecommerce_kpis(sales.where("month >= DATE '2024-03-01'"), *rest).collect()
+    assert {r.kpi for r in one_month} == set(others)
+
+
+def test_alerts_and_items_that_need_action(spark):
+    results = spark.createDataFrame(
+        [("t1", "m", "fail", 3, T0, "run0"), ("t1", "m", "pass", 0, T0 + D, "run1"), ("t2", "m", "fail", 4, T0 + D, "run1"), ("t3", "m", "warn", 1, T0, "run0"), ("t4", "elsewhere", "fail", 9, T0, "run0")],
+        "test_unique_id string, model_unique_id string, status string, failures long, created_at timestamp_ntz, invocation_id string",
+    ).selectExpr("*", "'n' AS test_name", "'unique' AS test_sub_type", "'t' AS table_name", "'c' AS column_name", "'error' AS severity")
+    quality = runs.mart_data_quality(results, spark.createDataFrame([("m", "tillroll")], "unique_id string, package_name string"))
+    assert {r.test_unique_id: (r.test_kind, r.is_failing, r.is_warning) for r in quality.collect()} == {"t1": ("UNIQUE", False, False), "t2": ("UNIQUE", True, False), "t3": ("UNIQUE", False, True)}
+
+    stock = spark.createDataFrame([("w", "p1", True, 2), ("w", "p2", False, 9)], "warehouse_id string, product_id string, needs_reorder boolean, quantity_on_hand long")
+    payouts = spark.createDataFrame([("y1", False, -7), ("y2", True, 0)], "payout_id string, is_reconciled boolean, discrepancy_cents long")
+    tickets = spark.createDataFrame([(False, "high"), (False, "low"), (True, "urgent"), (False, None)], "is_resolved boolean, priority string")
+    alerts = {r.alert: r.open_count for r in dashboard.alert_summary(quality, stock, payouts, tickets).collect()}
+    assert alerts == {"failing_tests": 1, "low_stock": 1, "unreconciled_payouts": 1, "urgent_open_tickets": 1}
+
+    reviews = spark.createDataFrame([("v1", 1, 0, None), ("v2", 2, 1, "p1"), ("v3", 5, 0, "p1")], "review_id string, rating long, response_count long, product_id string")
+    listings = spark.createDataFrame([("p1", True), ("p2", False)], "product_id string, is_complete boolean")
+    returns = spark.createDataFrame([("r1", 1, 2, "damaged"), ("r2", 2, 2, "size")], "return_id string, resellable_items long, inspected_items long, reason string")
+    got = {(r.area, r.item_id, r.detail) for r in dashboard.attention_list(reviews, listings, stock, payouts, returns, quality).collect()}
+    assert got == {("unanswered_negative_review", "v1", "rating 1 on ?"), ("catalogue_gap", "p2", "incomplete listing"), ("reorder", "w/p1", "on hand 2"),
+                   ("unreconciled_payout", "y1", "off by -7 cents"), ("unsellable_return", "r1", "damaged"), ("failing_test", "t2", "4 failures")}
