@@ -125,6 +125,17 @@ def test_crossover_keeps_every_piece_once():
     assert all(sum(lengths[i] for i in b) <= 100 for b in child)
 
 
+def test_search_beats_best_fit_where_pieces_fit_badly():
+    """Pieces of a fifth to half a sequence: two to four to each, with few good combinations."""
+    fitted = found = 0
+    for seed in range(3):
+        rng = random.Random(seed)
+        lengths = [rng.randint(20, 50) for _ in range(400)]
+        fitted += len(packing.best_fit(lengths, sorted(range(400), key=lambda k: -lengths[k]), 100))
+        found += len(packing.evolve(lengths, 100, 1, [], 5, 12))
+    assert found < fitted
+
+
 def test_token_pieces_rebuild_documents(documents):
     from tillroll.llm.tokens import encoder, vocabulary_path
 
@@ -164,6 +175,15 @@ def test_duplicates_by_full_text(documents, weak):
     assert sum(r.kept for r in got) == len(groups)
 
 
+def test_only_texts_behind_repeated_digests_are_compared(spark):
+    """With more repeated digests than may be sent to every task, all texts are compared, to the same result."""
+    records = spark.createDataFrame([("d1", 1, "a"), ("d1", 1, "b"), ("d2", 1, "c"), ("d3", 1, "e"), ("d3", 1, "e")], "digest string, n_bytes long, text string")
+    entries = records.groupBy("digest", "n_bytes").agg(F.count("*").alias("copies"))
+    few, whole = exact_dedup.hit_again(records, entries), exact_dedup.hit_again(records, entries, most_sent=1)
+    assert sorted(r.text for r in few.collect()) == ["a", "b", "e", "e"] and whole.count() == 5
+    assert [r.digest for r in exact_dedup.colliding(few).collect()] == [r.digest for r in exact_dedup.colliding(whole).collect()] == ["d1"]
+
+
 def test_registry_grows_with_deliveries(spark, tmp_path):
     landing, registry, state = (str(tmp_path / x) for x in ("landing", "registry", "state"))
     for ids in ([1, 5], [3], [9]):

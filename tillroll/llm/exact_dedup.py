@@ -24,6 +24,8 @@ _STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+#: Up to this many repeated digests are sent to every task, as hashes of 8 bytes each.
+MOST_SENT = 2_000_000
 #: What the stream reads of each document.
 RECORD = "digest string, n_bytes bigint, doc_id bigint, file string, row bigint"
 _ENTRY = "digest string, n_bytes bigint, stays struct<doc_id: bigint, file: string, row: bigint>, copies bigint"
@@ -81,6 +83,18 @@ def read_registry(spark: SparkSession, registry: str) -> DataFrame:
     return entries.groupBy("digest", "n_bytes").agg(F.max("stays").alias("stays"), F.max("copies").alias("copies"))
 
 
+def hit_again(records: DataFrame, entries: DataFrame, most_sent: int = MOST_SENT) -> DataFrame:
+    """The records whose digest has several copies; only their texts need to be moved and compared.
+
+    With more repeated digests than ``most_sent``, all records are returned: the comparison
+    gives the same result for them.
+    """
+    repeated = entries.where("copies > 1").select(F.xxhash64("digest").alias("_hash"))
+    if repeated.count() > most_sent:
+        return records
+    return records.withColumn("_hash", F.xxhash64("digest")).join(F.broadcast(repeated), "_hash", "left_semi").drop("_hash")
+
+
 def colliding(records: DataFrame) -> DataFrame:
     """Digests (with n_bytes) that were hit more than once and behind which full texts differ.
 
@@ -118,7 +132,7 @@ def duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
         .join(entries, ["digest", "n_bytes"])
         .withColumn("kept", own.eqNullSafe(F.col("stays")))
     )
-    collisions = stored(colliding(records))
+    collisions = stored(colliding(hit_again(records, entries)))
     if not collisions.isEmpty():
         same = Window.partitionBy("text")
         apart = (
