@@ -105,3 +105,14 @@ def test_event_loads_leave_other_days_alone(spark, tmp_path):
     append_events(spark, fact, new, sessions)
     report = {r.event_date.day: tuple(r)[1:] for r in merge_event_files(spark, fact).collect()}
     assert report == {1: (2, 2, 1), 2: (2, 1, 1), 3: (2, 1, 1)}
+
+
+def test_a_partition_is_one_file_without_adaptive_execution(spark, tmp_path):
+    """As in the micro-batches of a stream with state."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = spark.range(0, 1000, 1, 8).selectExpr("id % 5 AS day", "id AS kind")
+        write_clustered(rows, str(tmp_path / "t"), "day", "kind")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(list((tmp_path / "t").rglob("*.parquet"))) == 5

@@ -120,11 +120,13 @@ def write_clustered(df: DataFrame, path: str, partition_by: str, cluster_by: str
     """Write partitioned by one column with rows ordered by another inside each file.
 
     Rows are gathered by the partition column, so small partitions are one file each. Adaptive
-    execution splits a partition above the advisory size over several tasks.
+    execution splits a partition above the advisory size over several tasks. Where it is off, as in
+    the micro-batches of a stream with state, Spark ignores the hint for that.
     """
+    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    gathered = df.hint("rebalance", F.col(partition_by)) if adaptive else df.repartition(partition_by)
     (
-        df.hint("rebalance", F.col(partition_by))
-        .sortWithinPartitions(partition_by, cluster_by)
+        gathered.sortWithinPartitions(partition_by, cluster_by)
         .write.mode(mode)
         .partitionBy(partition_by)
         .parquet(path)
