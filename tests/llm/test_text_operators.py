@@ -65,6 +65,20 @@ def test_mix_meets_targets_beside_a_very_long_document(documents, weights):
         assert sum(r.size * r.copies for r in own) == pytest.approx(own[0].target, rel=0.01)
 
 
+def test_no_step_of_the_mix_joins_much(documents, monkeypatch):
+    """Plans that join the same tables again and again fill the memory of the machine that plans them."""
+    docs = documents([(k, "w " * (1 + k * k % 90), "ab"[k % 2]) for k in range(200)])
+    joins, write = [], mixing.stored
+
+    def counted(df):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return write(df)
+
+    monkeypatch.setattr(mixing, "stored", counted)
+    assert mixing.mix(docs).where("copies > 0").count() > 0
+    assert max(joins) <= 3
+
+
 def test_targets_share_the_excess_by_weight(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), ("c", 90), (None, 100)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes, (1.0, 2.0, 3.0), 3).collect()}
