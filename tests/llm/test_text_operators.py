@@ -150,6 +150,27 @@ def test_search_beats_best_fit_where_pieces_fit_badly():
     assert found < fitted
 
 
+def test_each_packing_is_rated_once(monkeypatch):
+    rated, rate = [], packing._fitness
+    monkeypatch.setattr(packing, "_fitness", lambda bins, lengths: rated.append(len(bins)) or rate(bins, lengths))
+    lengths = [random.Random(k).randint(20, 50) for k in range(400)]
+    packing.evolve(lengths, 100, 1, [], population=5, children=12)
+    assert 5 < len(rated) <= 5 + 12
+
+
+def test_words_are_encoded_as_in_their_texts():
+    """Texts made up for the test: free blanks, other white space, letters beyond ASCII and the vocabulary's own tokens."""
+    from tillroll.llm.tokens import encoder, vocabulary_path
+
+    own = encoder(vocabulary_path())
+    special = b"".join(own.added).decode()
+    texts = ["", "a", " a", "it's a  test \n of 12 words", f"one {special} two{special}", "\u00e9t\u00e9 \u4e2d\u6587 \u3000 x y", "a b c d " * 9, "  "]
+    for part in (texts, texts[:1], texts[2:5], ["\u4e2d"]):
+        ids, bounds = own.encode(pa.array(part))
+        found = [list(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
+        assert found == [own.encoding.encode(t, allowed_special="all") for t in part]
+
+
 def test_token_pieces_rebuild_documents(documents):
     from tillroll.llm.tokens import encoder, vocabulary_path
 

@@ -16,6 +16,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -75,10 +76,14 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str) -
     return texts.mapInArrow(cut, _PIECES)
 
 
+def _filled(members: list[int], lengths: list[int]) -> int:
+    return sum(map(lengths.__getitem__, members))
+
+
 def best_fit(lengths: list[int], order: list[int], capacity: int, bins: list[list[int]] | None = None) -> list[list[int]]:
     """Puts the pieces, in this order, each into the fullest bin that still holds it; may start from given bins."""
     bins = [list(b) for b in bins or []]
-    room = sorted((capacity - sum(lengths[i] for i in b), k) for k, b in enumerate(bins))
+    room = sorted((capacity - _filled(b, lengths), k) for k, b in enumerate(bins))
     for i in order:
         at = bisect_left(room, (lengths[i], -1))
         if at < len(room):
@@ -95,7 +100,7 @@ def crossover(
     receiver: list[list[int]], donor: list[list[int]], lengths: list[int], capacity: int, rng: random.Random
 ) -> list[list[int]]:
     """A child: half of the donor's well-filled bins, the receiver's bins free of their pieces, the rest best-fitted."""
-    full = sorted(donor, key=lambda b: -sum(lengths[i] for i in b))[: max(1, len(donor) * 3 // 4)]
+    full = sorted(donor, key=lambda b: -_filled(b, lengths))[: max(1, len(donor) * 3 // 4)]
     given = rng.sample(full, max(1, len(full) // 2))
     taken = {i for b in given for i in b}
     kept, displaced = [], []
@@ -106,14 +111,14 @@ def crossover(
             displaced += [i for i in b if i not in taken]
     # The emptiest bin is opened too, so that its pieces can fill gaps elsewhere.
     if kept:
-        displaced += kept.pop(min(range(len(kept)), key=lambda k: sum(lengths[i] for i in kept[k])))
+        displaced += kept.pop(min(range(len(kept)), key=lambda k: _filled(kept[k], lengths)))
     displaced.sort(key=lambda i: (-lengths[i], i))
     return best_fit(lengths, displaced, capacity, given + kept)
 
 
 def _fitness(bins: list[list[int]], lengths: list[int]) -> tuple[int, int]:
     """Fewer bins first; among equals, the more uneven filling, which leaves usable gaps."""
-    return len(bins), -sum(sum(lengths[i] for i in b) ** 2 for b in bins)
+    return len(bins), -sum(_filled(b, lengths) ** 2 for b in bins)
 
 
 def lower_bound(lengths: list[int], capacity: int) -> int:
@@ -134,14 +139,16 @@ def evolve(
             # Nearly falling orders give good packings that differ.
             noisy = sorted(falling, key=lambda i: -lengths[i] * rng.uniform(0.9, 1.0))
             pool.append(best_fit(lengths, noisy, capacity))
-    pool.sort(key=lambda b: _fitness(b, lengths))
+    # Each packing is rated once, which costs as much as making it.
+    rated = sorted(((_fitness(b, lengths), b) for b in pool), key=itemgetter(0))
     for _ in range(children):
-        if len(pool[0]) <= least:
+        if len(rated[0][1]) <= least:
             break
-        a, b = rng.sample(range(len(pool)), 2)
-        pool[-1] = crossover(pool[min(a, b)], pool[max(a, b)], lengths, capacity, rng)
-        pool.sort(key=lambda x: _fitness(x, lengths))
-    return pool[0]
+        a, b = rng.sample(range(len(rated)), 2)
+        child = crossover(rated[min(a, b)][1], rated[max(a, b)][1], lengths, capacity, rng)
+        rated[-1] = (_fitness(child, lengths), child)
+        rated.sort(key=itemgetter(0))
+    return rated[0][1]
 
 
 def _bins(numbers: np.ndarray) -> list[list[int]]:

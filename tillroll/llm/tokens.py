@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 #: How byte-level BPE vocabularies of this kind split a text before merging bytes.
@@ -35,30 +36,28 @@ class BatchEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, where each text starts and the last one ends)."""
-        texts = texts.cast(pa.large_binary())
-        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data = texts.buffers()[2]
-        raw = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] if data is not None else np.zeros(0, np.uint8)
-        ends = ends - ends[0]
+        raw, ends = _content(texts.cast(pa.large_binary()))
         if not len(raw):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        cuts = np.unique(np.concatenate([ends, _free_blanks(raw)]))
+        is_cut = np.zeros(len(raw) + 1, bool)
+        is_cut[ends] = is_cut[_free_blanks(raw)] = True
+        cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(
             pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(raw)]
         ).dictionary_encode()
-        vocabulary, use = words.dictionary.to_pylist(), words.indices.to_numpy()
+        vocabulary, use = words.dictionary, words.indices.to_numpy()
 
         # Distinct words, the freely joinable ones encoded as one text.
-        joined = np.fromiter((_joinable(w) and not any(t in w for t in self.added) for w in vocabulary), bool, len(vocabulary))
-        ids = np.asarray(
-            self.encoding.encode_ordinary(b"".join(w for w, j in zip(vocabulary, joined) if j).decode()), np.uint32
-        )
-        widths = np.fromiter(map(len, vocabulary), np.int64, len(vocabulary))
+        joined = _joinable(vocabulary, self.added)
+        text = _content(vocabulary.filter(pa.array(joined)))[0].tobytes().decode()
+        ids = self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.uint32)
+        widths = pc.binary_length(vocabulary).to_numpy()
         reached = np.cumsum(self.widths[ids])
         stops = np.searchsorted(reached, np.cumsum(widths[joined])) + 1
         counts = np.zeros(len(vocabulary), np.int64)
         counts[joined] = np.diff(stops, prepend=0)
-        single = [self.encoding.encode(w.decode(), allowed_special="all") for w, j in zip(vocabulary, joined) if not j]
+        others = vocabulary.filter(pa.array(~joined)).to_pylist()
+        single = [self.encoding.encode(w.decode(), allowed_special="all") for w in others]
         counts[~joined] = [len(x) for x in single]
         starts = np.zeros(len(vocabulary), np.int64)
         starts[joined] = stops - counts[joined]
@@ -100,12 +99,23 @@ def _free_blanks(raw: np.ndarray) -> np.ndarray:
     return blanks[_visible_end(raw[blanks - 1], raw[blanks - 2]) & _visible_start(raw[blanks + 1])]
 
 
-def _joinable(word: bytes) -> bool:
-    """Whether the word starts with a free blank and ends before a place where one may stand."""
-    if len(word) < 3 or word[0] != 32:
-        return False
-    a, b, c = word[1], word[-1], word[-2]
-    return (32 < a < 127 or 0xC3 <= a < 0xE0) and (32 < b < 127 or b >= 128 and 0xC3 <= c < 0xE0)
+def _content(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(bytes of all words in a row, where each word starts and the last one ends)."""
+    ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1] if len(words) else np.zeros(1, np.int64)
+    data = words.buffers()[2]
+    raw = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] if ends[-1] > ends[0] else np.zeros(0, np.uint8)
+    return raw, ends - ends[0]
+
+
+def _joinable(words: pa.Array, added: list[bytes]) -> np.ndarray:
+    """Which words start with a free blank, end before a place where one may stand, and hold no added token."""
+    raw, ends = _content(words)
+    joinable = np.diff(ends) >= 3
+    first, last = ends[:-1][joinable], ends[1:][joinable] - 1
+    joinable[joinable] = (raw[first] == 32) & _visible_start(raw[first + 1]) & _visible_end(raw[last], raw[last - 1])
+    for token in added:
+        joinable &= ~pc.match_substring(words, token).to_numpy(zero_copy_only=False)
+    return joinable
 
 
 @lru_cache(maxsize=2)
