@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,6 +87,35 @@ def built_models(g: ModelGraph) -> dict[str, DataFrame]:
     }
 
 
+@contextmanager
+def tested_models(g: ModelGraph) -> Iterator[dict[str, DataFrame]]:
+    """The models on which assertions are declared, with the columns that these read.
+
+    A model with several assertions is built once and kept until the end of the ``with`` block.
+    """
+    kept = []
+
+    def keep(model: DataFrame, *columns: str) -> DataFrame:
+        kept.append(model.select(*columns).persist())
+        return kept[-1]
+
+    models = built_models(g)
+    try:
+        items = keep(models["order_items"], "order_item_id", "order_id", "supply_cost", "product_price", "is_food_item", "is_drink_item")
+        orders = keep(
+            store.orders_core(g.stg("stg_orders"), items),
+            "order_id", "customer_id", "ordered_at", "order_items_subtotal", "subtotal", "tax_paid", "order_total",
+        )
+        customers = keep(
+            store.customers(g.stg("stg_customers"), orders), "customer_id", "lifetime_spend_pretax", "lifetime_tax_paid", "lifetime_spend"
+        )
+        events = keep(models["fct_web_event"], "session_id", "product_id", "event_type")
+        yield models | {"order_items": items, "orders": orders, "customers": customers, "fct_web_event": events}
+    finally:
+        for model in kept:
+            model.unpersist()
+
+
 def _other_models(g: ModelGraph, built: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The remaining models of the raw tables, over those that are written already."""
     items, orders, products = g.stg("stg_order_items"), g.stg("stg_orders"), g.stg("stg_products")

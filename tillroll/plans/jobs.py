@@ -40,5 +40,6 @@ def model_test_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored outcomes of the assertions on the models, after each night's build."""
     folder = work_dir(spark, "test_history")
     for run_at in NIGHTS:
-        found = add_test_results(model_assertions(builds.built_models(ModelGraph(spark, base_dir))), folder, run_at)
+        with builds.tested_models(ModelGraph(spark, base_dir)) as models:
+            found = add_test_results(model_assertions(models), folder, run_at)
     return typed(found, "run_at timestamp_ntz, check_name string, failures bigint, status string")
