@@ -7,6 +7,7 @@ import shutil
 import tempfile
 
 from tillroll.plans import builds
+from tillroll.plans.graph import ModelGraph
 
 from pyspark.sql import functions as F
 
@@ -74,3 +75,17 @@ def test_changed_product_gets_a_version_from_the_run_on(spark, sf0001, tmp_path)
     key = next(c for c in ("product_id", "sku") if c in history.columns)
     got = sorted((r.valid_from, r.valid_to) for r in history.where(F.col(key) == sku).collect() if r.valid_to)
     assert got == [(RUN_AT, later)]
+
+
+def test_a_tested_model_is_built_once_for_all_its_assertions(spark, sf0001):
+    columns = {
+        "order_items": ["order_item_id", "order_id"], "orders": ["order_id", "order_items_subtotal", "order_total"],
+        "customers": ["customer_id", "lifetime_spend"], "fct_web_event": ["session_id", "product_id", "event_type"],
+    }
+    built = builds.built_models(ModelGraph(spark, sf0001))
+    expected = {name: _rows(built[name].select(*wanted)) for name, wanted in columns.items()}
+    with builds.tested_models(ModelGraph(spark, sf0001)) as models:
+        kept = [models[name] for name in columns]
+        assert all(model.storageLevel.useMemory for model in kept)
+        assert {name: _rows(models[name].select(*wanted)) for name, wanted in columns.items()} == expected
+    assert not any(model.storageLevel.useMemory for model in kept)
