@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ntz_literal
+from tillroll.functions.ids import moved_short
 
 
 def high_water_mark(target: DataFrame | None, ts: str):
@@ -34,8 +35,12 @@ def new_rows(batch: DataFrame, ts: str, hw, lookback: dt.timedelta | None = None
 def latest_per_key(batch: DataFrame, key: str, ts: str) -> DataFrame:
     """One row per key: the row with the largest ``ts`` (an aggregate with map-side combine)."""
     cols = [c for c in batch.columns if c != key]
-    picked = batch.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(ts)).alias("_row"))
-    return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*batch.columns)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        picked = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(ts)).alias("_row"))
+        return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*batch.columns)
+
+    return moved_short(batch, latest)
 
 
 def upsert(target: DataFrame | None, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.ids import moved_short
+
 
 def sequence_within(
     df: DataFrame,
@@ -56,4 +58,4 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key for tables whose rows equal in ``keys`` are exact copies."""
-    return df.dropDuplicates(list(keys))
+    return moved_short(df, lambda rows: rows.dropDuplicates(list(keys)))

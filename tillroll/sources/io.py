@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.ids import moved_short
 from tillroll.sources.schemas import RAW_COLUMNS, raw_schema
 
 
@@ -124,7 +125,7 @@ def write_clustered(df: DataFrame, path: str, partition_by: str, cluster_by: str
     the micro-batches of a stream with state, Spark ignores the hint for that.
     """
     adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-    gathered = df.hint("rebalance", F.col(partition_by)) if adaptive else df.repartition(partition_by)
+    gathered = moved_short(df, lambda d: d.hint("rebalance", F.col(partition_by)) if adaptive else d.repartition(partition_by))
     (
         gathered.sortWithinPartitions(partition_by, cluster_by)
         .write.mode(mode)

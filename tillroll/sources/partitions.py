@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.ids import moved_short
 from tillroll.sources.io import checkpointed, read_if_exists, write_clustered
 
 _LISTS = "value string, write string, number int"
@@ -98,7 +99,8 @@ def merge_files(spark: SparkSession, root: str, partition_by: str, cluster_by: s
         return
     rows = read_partitions(spark, root, partition_by)
     dealt = rows.join(due, F.col(partition_by).eqNullSafe(F.col("_value"))).withColumn("_file", F.pmod(F.xxhash64(*rows.columns), "_wanted"))
-    merged = dealt.repartition(partition_by, "_file").sortWithinPartitions(partition_by, cluster_by).select(*rows.columns)
+    gathered = moved_short(dealt.select(*rows.columns, "_file"), lambda d: d.repartition(partition_by, "_file"))
+    merged = gathered.sortWithinPartitions(partition_by, cluster_by).select(*rows.columns)
     name = f"merge-{uuid.uuid4().hex}"
     merged.write.partitionBy(partition_by).parquet(f"{root}/data/write={name}")
     _list(spark, root, name, rows.schema, partition_by, "touched")

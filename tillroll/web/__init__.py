@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import elapsed
+from tillroll.functions.ids import with_id_texts, with_short_ids
 from tillroll.operators.ranking import distinct_by
 
 WEB_EVENT_COLUMNS = [
@@ -16,11 +17,13 @@ WEB_EVENT_COLUMNS = [
 
 def enrich_events(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Staged events with the customer and authentication flag of their session (orphans kept)."""
-    s = sessions.select(F.col("session_id").alias("_sid"), "customer_id", "is_authenticated")
-    return events.join(s, events["session_id"] == s["_sid"], "left").select(
+    s = with_short_ids(sessions.select("session_id", "customer_id", "is_authenticated")).withColumnRenamed("session_id", "_sid")
+    e = with_short_ids(events, "event_id", "session_id")
+    found = e.join(s, F.col("session_id") == F.col("_sid"), "left").select(
         "event_id", "session_id", "customer_id", "product_id", "event_type", "page_url", "search_query",
         "occurred_at", F.col("occurred_at").cast("date").alias("event_date"), "is_authenticated",
     )
+    return with_id_texts(found, "event_id", "session_id", "customer_id")
 
 
 def fct_web_event(events: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -35,13 +38,14 @@ def session_event_flags(events: DataFrame) -> DataFrame:
     one partial row per task, not its events.
     """
     # Rows equal in id are exact copies, so a distinct over the three columns keeps one per id.
-    ev = events.select("event_id", "session_id", "event_type").distinct()
-    return ev.groupBy("session_id").agg(
+    ev = with_short_ids(events.select("event_id", "session_id", "event_type")).distinct()
+    flags = ev.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("event_count"),
         F.bool_or(F.col("event_type") == "product_view").alias("has_product_view"),
         F.bool_or(F.col("event_type") == "search").alias("has_search"),
         F.bool_or(F.col("event_type") == "add_to_cart").alias("has_add_to_cart"),
     )
+    return with_id_texts(flags, "session_id")
 
 
 def fct_session(sessions: DataFrame, events: DataFrame) -> DataFrame:

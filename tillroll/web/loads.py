@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.ids import moved_short, with_short_ids
 from tillroll.operators.incremental import high_water_mark, incremental_merge, latest_per_key, new_rows, upsert
 from tillroll.operators.ranking import distinct_by
 from tillroll.sources import checkpointed, write_clustered
@@ -75,7 +76,8 @@ def append_events(spark: SparkSession, fact: str, staged_batch: DataFrame, sessi
     rows = checkpointed(enrich_events(distinct_by(staged_batch, ["event_id"]), sessions))
     stored = _same_days(spark, fact, rows)
     if stored is not None:
-        rows = rows.join(stored.select("event_id"), "event_id", "left_anti")
+        known = with_short_ids(stored.select("event_id"))
+        rows = moved_short(rows, lambda new: new.join(known, "event_id", "left_anti"))
     write_partitions(rows, fact, replace="none", **_LAYOUT)
 
 
