@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from tillroll.functions.ids import id_text, moved_short, short_id
+from tillroll.store import order_items
 
 
 def test_every_id_is_restored_and_stays_distinct(spark):
@@ -25,3 +26,12 @@ def test_a_step_sees_short_ids_and_returns_texts(spark):
     found = moved_short(rows, lambda d: seen.append(dict(d.dtypes)) or d.distinct())
     assert seen == [{"order_id": "binary", "name": "string", "n": "int"}]
     assert found.dtypes == rows.dtypes and sorted(r.order_id for r in found.collect()) == ids
+
+
+def test_order_items_are_gathered_once_by_order(spark):
+    items = spark.createDataFrame([("i", "o", "p"), ("i", "o", "p"), ("j", "o", "q")], "order_item_id string, order_id string, product_id string")
+    orders = spark.sql("SELECT 'o' AS order_id, TIMESTAMP_NTZ '2024-01-01' AS ordered_at")
+    products = spark.sql("SELECT 'p' AS product_id, 'name' AS product_name, 2 AS product_price, true AS is_food_item, false AS is_drink_item")
+    found = order_items(items, orders, products, spark.sql("SELECT 'p' AS product_id, 1 AS supply_cost"))
+    assert "hashpartitioning(order_item_id" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.order_item_id, r.order_id, r.product_price) for r in found.collect()) == [("i", "o", 2), ("j", "o", None)]

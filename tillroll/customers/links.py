@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.ids import short_id, with_id_texts, with_short_ids
 from tillroll.operators.components import components
 
 
@@ -30,9 +31,10 @@ def account_state_at_order(orders: DataFrame, account_versions: DataFrame) -> Da
     A version is valid from its start up to, not including, its end. Of several valid accounts the
     lowest id counts. Orders need an exact time, and a customer has only few account versions.
     """
-    v = account_versions.select(F.col("customer_id").alias("_customer"), "account_id", "account_type", "account_status", "valid_from", "valid_to")
+    orders = with_short_ids(orders, "order_id", "customer_id")
+    v = account_versions.select(short_id(F.col("customer_id")).alias("_customer"), "account_id", "account_type", "account_status", "valid_from", "valid_to")
     at = F.col("ordered_at")
     valid = (F.col("customer_id") == F.col("_customer")) & (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
     account = F.min(F.when(F.col("account_id").isNotNull(), F.struct("account_id", "account_type", "account_status")))
     found = orders.join(v, valid, "left").groupBy("order_id", "customer_id", "ordered_at").agg(account.alias("account"))
-    return found.select("order_id", "customer_id", "ordered_at", "account.*")
+    return with_id_texts(found, "order_id", "customer_id").select("order_id", "customer_id", "ordered_at", "account.*")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.ids import moved_short
+from tillroll.functions.ids import id_columns, moved_short, with_id_texts, with_short_ids
 
 
 def sequence_within(
@@ -30,6 +30,8 @@ def sequence_within(
     NULL keys are numbered among themselves, NULL buckets come first.
     """
     keys = list(keys)
+    ids = [c for c in id_columns(df) if c not in (bucket, *tie_breakers)]
+    df = with_short_ids(df, *ids) if ids else df
     counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
     w_off = Window.partitionBy(*keys).orderBy(F.col(bucket).asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1
@@ -41,10 +43,11 @@ def sequence_within(
     # Every (key, bucket) has an offset row, so a left join keeps all rows; being an outer
     # join on the offsets' unique keys, the optimizer can drop it when the number is unused.
     joined = numbered.join(offsets, cond, "left")
-    return joined.select(
+    found = joined.select(
         *[numbered[c] for c in df.columns],
         (F.coalesce(offsets["_offset"], F.lit(0)) + numbered["_rn"]).cast("int").alias(out),
     )
+    return with_id_texts(found, *ids)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

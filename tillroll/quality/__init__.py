@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ntz_literal
+from tillroll.functions.ids import moved_short, short_id
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
@@ -30,18 +31,19 @@ def check_unique(df: DataFrame, col: str, count_col: str = "n_records") -> DataF
 def check_unique_combination(df: DataFrame, cols: Sequence[str], count_col: str = "n_records") -> DataFrame:
     """Each combination of non-NULL ``cols`` that occurs more than once, with its number of rows."""
     cond = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    return (
-        df.filter(cond)
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias(count_col))
-        .filter(F.col(count_col) > 1)
+    return moved_short(
+        df.filter(cond),
+        lambda rows: rows.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col)).filter(F.col(count_col) > 1),
     )
 
 
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL ``col`` matches no parent ``field`` (an anti join)."""
-    keys = parent.select(F.col(field).alias("_parent_key")).distinct()
-    return child.filter(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_parent_key"), "left_anti")
+    is_text = dict(child.dtypes)[col] == dict(parent.dtypes)[field] == "string"
+    key = short_id if is_text else lambda c: c
+    keys = parent.select(key(F.col(field)).alias("_parent_key")).distinct()
+    rows = child.filter(F.col(col).isNotNull()).withColumn("_key", key(F.col(col)))
+    return rows.join(keys, F.col("_key") == F.col("_parent_key"), "left_anti").drop("_key")
 
 
 def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ntz_literal
+from tillroll.functions.ids import moved_short
 from tillroll.quality import CheckResult, check_accepted_values, check_expression, check_range, check_relationships, check_report
 from tillroll.sources.partitions import read_partitions, write_partitions
 
@@ -17,7 +18,8 @@ WEB_EVENT_TYPES = ["page_view", "product_view", "search", "add_to_cart"]
 
 def check_key(df: DataFrame, col: str) -> DataFrame:
     """Rows whose ``col`` is NULL or occurs more than once, as one row each."""
-    repeated = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).where(F.col(col).isNull() | (F.col("_n") > 1))
+    counted = moved_short(df.select(col), lambda rows: rows.groupBy(col).agg(F.count(F.lit(1)).alias("_n")))
+    repeated = counted.where(F.col(col).isNull() | (F.col("_n") > 1))
     return repeated.select(F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("row"))
 
 

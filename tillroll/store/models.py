@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import distinct_by, sequence_within
+from tillroll.functions.ids import id_columns, with_id_texts, with_short_ids
+from tillroll.operators.ranking import sequence_within
 
 
 def supply_cost_by_product(supplies: DataFrame) -> DataFrame:
@@ -24,11 +25,13 @@ def order_items(items: DataFrame, orders: DataFrame, products: DataFrame, suppli
     Unknown or off-case SKUs match no product and get NULL product columns.
     """
     # Rows equal in id are exact copies: a distinct over the selected columns keeps one per id.
-    it = items.select("order_item_id", "order_id", "product_id").distinct()
-    od = orders.select("order_id", "ordered_at").distinct()
+    # Copies lie in one order, so gathering rows by order serves both the distinct and the join.
+    it = with_short_ids(items.select("order_item_id", "order_id", "product_id"), "order_item_id", "order_id")
+    it = it.repartition("order_id").distinct()
+    od = with_short_ids(orders.select("order_id", "ordered_at"), "order_id").repartition("order_id").distinct()
     pr = products.select("product_id", "product_name", "product_price", "is_food_item", "is_drink_item")
     sc = supply_cost_by_product(supplies)
-    return (
+    found = (
         it.join(od, "order_id", "left")
         .join(pr, "product_id", "left")
         .join(sc, "product_id", "left")
@@ -37,6 +40,7 @@ def order_items(items: DataFrame, orders: DataFrame, products: DataFrame, suppli
             "is_food_item", "is_drink_item", "supply_cost",
         )
     )
+    return with_id_texts(found, "order_item_id", "order_id")
 
 
 def orders_core(stg_orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -45,20 +49,22 @@ def orders_core(stg_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     Orders without items keep NULL in all item columns. Models that never read the order
     number use this and skip the ranking.
     """
-    od = distinct_by(stg_orders, ["order_id"])
-    per_order = order_items.groupBy("order_id").agg(
+    ids = id_columns(stg_orders)
+    od = with_short_ids(stg_orders, *ids).dropDuplicates(["order_id"])
+    per_order = with_short_ids(order_items, "order_id").groupBy("order_id").agg(
         F.sum("supply_cost").alias("order_cost"),
         F.sum("product_price").alias("order_items_subtotal"),
         F.count_if(F.col("is_food_item")).alias("count_food_items"),
         F.count_if(F.col("is_drink_item")).alias("count_drink_items"),
         F.count(F.lit(1)).alias("count_order_items"),
     )
-    return od.join(per_order, "order_id", "left").select(
+    found = od.join(per_order, "order_id", "left").select(
         *od.columns,
         "order_cost", "order_items_subtotal", "count_food_items", "count_drink_items", "count_order_items",
         (F.col("count_food_items") > 0).alias("is_food_order"),
         (F.col("count_drink_items") > 0).alias("is_drink_order"),
     )
+    return with_id_texts(found, *ids)
 
 
 def with_customer_order_number(orders_core: DataFrame) -> DataFrame:

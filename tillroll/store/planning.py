@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_of
+from tillroll.functions.ids import with_short_ids
+from tillroll.sources import checkpointed
 
 
 def products_bought_together(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -14,16 +16,17 @@ def products_bought_together(items: DataFrame, orders: DataFrame, products: Data
     A basket holds the distinct known products of a known order, so it is never larger than the
     catalogue; replays and several units change nothing. ``product_a`` is the smaller id.
     """
-    lines = items.select("order_id", "product_id").distinct()
-    lines = lines.join(orders.select("order_id").distinct(), "order_id", "left_semi").join(products.select("product_id"), "product_id", "left_semi")
-    baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("basket"))
+    lines = with_short_ids(items.select("order_id", "product_id"), "order_id").where("order_id IS NOT NULL")
+    lines = lines.join(F.broadcast(products.select("product_id")), "product_id", "left_semi").repartition("order_id")
+    lines = lines.join(with_short_ids(orders.select("order_id"), "order_id"), "order_id", "left_semi")
+    baskets = checkpointed(lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("basket")).select("basket"))
     later = lambda a, k: F.transform(F.slice("basket", k + 2, F.size("basket")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))
     pairs = baskets.select(F.explode(F.flatten(F.transform("basket", later))).alias("pair")).groupBy("pair.product_a", "pair.product_b")
     pairs = pairs.agg(F.count("*").alias("order_count"))
-    single = lines.groupBy("product_id").agg(F.count("*").alias("n"))
+    single = baskets.select(F.explode("basket").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("n"))
     a = single.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a"))
     b = single.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_b"))
-    total = lines.agg(F.count_distinct("order_id")).first()[0]
+    total = baskets.count()
     share = lambda n: F.col("order_count").cast("double") / F.col(n)
     return pairs.join(a, "product_a").join(b, "product_b").select(
         "product_a", "product_b", "order_count", share("n_a").alias("confidence_a_to_b"), share("n_b").alias("confidence_b_to_a"),
@@ -36,11 +39,12 @@ def supply_usage(items: DataFrame, orders: DataFrame, supplies: DataFrame, locat
 
     Units are summed per product first, so items are never multiplied by their supplies.
     """
-    own = orders.select("order_id", "location_id", "ordered_at").distinct()
+    own = with_short_ids(orders.select("order_id", "location_id", "ordered_at"), "order_id").repartition("order_id").distinct()
     known = locations.select(F.col("location_id").alias("_known"))
     own = own.join(known, F.col("location_id") == F.col("_known"), "left")
     own = own.select("order_id", month_of("ordered_at").alias("month"), F.col("_known").alias("location_id"))
-    sold = items.select("order_item_id", "order_id", "product_id").distinct().join(own, "order_id")
+    lines = with_short_ids(items.select("order_item_id", "order_id", "product_id"), "order_item_id", "order_id")
+    sold = lines.repartition("order_id").distinct().join(own, "order_id")
     sold = sold.groupBy("month", "location_id", "product_id").agg(F.count("*").alias("units"))
     used = sold.join(supplies.select("product_id", "supply_id", "supply_cost").distinct(), "product_id")
     return used.groupBy("month", "location_id", "supply_id").agg(

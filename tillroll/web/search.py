@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import rate
 from tillroll.functions.columns import single_blanks
+from tillroll.functions.ids import with_short_ids
 
 
 def search_demand(events: DataFrame) -> DataFrame:
@@ -15,6 +16,7 @@ def search_demand(events: DataFrame) -> DataFrame:
     Terms are compared without case and with single blanks. Each session's last add to cart is
     compared with its first search for a term, so events are never paired.
     """
+    events = with_short_ids(events, "event_id", "session_id")
     term = F.nullif(single_blanks(F.lower("search_query")), F.lit(""))
     searches = events.where("event_type = 'search'").select("event_id", "session_id", "occurred_at", term.alias("search_term"))
     searches = searches.where("search_term IS NOT NULL").distinct()
